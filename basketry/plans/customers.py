@@ -13,6 +13,7 @@ from basketry.plans.common import customers, labelled_customers
 from basketry.session import shared_dir
 from basketry.sources.tables import read_parquet, read_table, write_table
 from basketry.sources.schemas import CUSTOMER_PROFILES
+from basketry.sources.versions import latest_version, next_version
 
 
 def merge_snapshots(current: DataFrame, snapshots: DataFrame) -> DataFrame:
@@ -34,36 +35,11 @@ def upsert_customer_dimension(spark: SparkSession, snapshots: DataFrame, table_d
     latest = latest_version(spark, table_dir)
     merged = (current_customers(snapshots) if latest is None
               else merge_snapshots(read_parquet(spark, latest), snapshots))
-    version = f"{table_dir.rstrip('/')}/v{next_version_number(spark, table_dir):08d}"
+    version = next_version(spark, table_dir)
     write_table(merged.repartition("customer_id"), version)
     return read_parquet(spark, version)
 
 
-def _versions(spark: SparkSession, table_dir: str) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(table_dir)
-    fs = path.getFileSystem(conf)
-    if not fs.exists(path):
-        return []
-    found = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("v") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            found.append(name)
-    return sorted(found)
-
-
-def latest_version(spark: SparkSession, table_dir: str) -> str | None:
-    versions = _versions(spark, table_dir)
-    return f"{table_dir.rstrip('/')}/{versions[-1]}" if versions else None
-
-
-def next_version_number(spark: SparkSession, table_dir: str) -> int:
-    versions = _versions(spark, table_dir)
-    return int(versions[-1][1:]) + 1 if versions else 0
-
-
 def current_customer_profiles(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """The current snapshot of every customer, written as an upserted dimension table."""
     table_dir = table_dir or f"{shared_dir(spark)}/basketry/tables/customer_dimension/{_slug(data_dir)}"
