@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketry.session import shared_dir
+
 _PID = "_basketry_pid"
 _LOCAL = "_basketry_local"
 
@@ -32,6 +34,7 @@ def global_index(df: DataFrame, order: list[str | Column], out: str = "index",
     ``order`` must be unique per row for the numbering to be reproducible.
     """
     n = _partitions(df, partitions)
+    shared_dir(df.sparkSession)
     sorted_rows = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     numbered = (sorted_rows
                 .withColumn(_PID, F.spark_partition_id())
