@@ -118,3 +118,13 @@ def walk_forward_folds(dated: DataFrame, folds: int = 10) -> DataFrame:
             .select("transaction_id", "line_number", "position",
                     F.when((F.col("_s") > 0) & (fold >= 1) & (fold <= folds - 1), fold)
                     .alias("test_fold")))
+
+
+def date_features(df: DataFrame, col: str = "sale_date") -> DataFrame:
+    """Calendar parts of a date: year, month, quarter, year-month (first day), weekday (Monday 0), season.
+
+    ``season`` is the month number, the seasonal bucket the trend reports use.
+    """
+    return df.withColumns({
+        "year": F.year(col), "month": F.month(col), "quarter": F.quarter(col),
+        "year_month": month_start(col), "weekday": F.weekday(col), "season": F.month(col)})

@@ -15,7 +15,7 @@ from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import (
     DecisionTreeClassifier, GBTClassifier, LinearSVC, LogisticRegression, RandomForestClassifier,
 )
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.feature import SQLTransformer, StandardScaler, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCols, HasOutputCol
@@ -164,3 +164,12 @@ def load_ensemble(spark: SparkSession, path: str) -> list[PipelineModel]:
     names = sorted(s.getPath().getName() for s in fs.listStatus(root)
                    if s.getPath().getName().startswith("member_"))
     return [PipelineModel.load(f"{path}/{n}") for n in names]
+
+
+def assemble_features(df: DataFrame, cols: list[str], scale: bool = False, out: str = "features") -> DataFrame:
+    """Pack ``cols`` into a vector; with ``scale``, divide by the sample stddev without centring."""
+    assembled = VectorAssembler(inputCols=cols, outputCol=out if not scale else f"_{out}_raw").transform(df)
+    if not scale:
+        return assembled
+    scaler = StandardScaler(inputCol=f"_{out}_raw", outputCol=out, withMean=False, withStd=True)
+    return scaler.fit(assembled).transform(assembled).drop(f"_{out}_raw")

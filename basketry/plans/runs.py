@@ -8,7 +8,6 @@ from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRe
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.functions.dates import month_start
 from basketry.operators import features as feat
 from basketry.operators import metrics
 from basketry.operators import models as mdl
@@ -38,11 +37,7 @@ def feature_engineering_run(spark: SparkSession, data_dir: str, out: str | None
     """
     base = output_dir(spark, "feature_engineering", out)
     sale_lines = dated(spark, data_dir)
-    table = sale_lines.select(
-        *LINE_KEY, "customer_id", "sale_date",
-        F.year("sale_date").alias("year"), F.month("sale_date").alias("month"),
-        F.quarter("sale_date").alias("quarter"), month_start("sale_date").alias("year_month"),
-        F.weekday("sale_date").alias("weekday"), F.month("sale_date").alias("season"))
+    table = feat.date_features(sale_lines.select(*LINE_KEY, "customer_id", "sale_date"))
     table = (table
              .join(feat.monthly_sales_feature(sale_lines).drop("month"), LINE_KEY)
              .join(feat.seasonal_average_feature(sale_lines).drop("month"), LINE_KEY)
