@@ -64,3 +64,28 @@ def rank_within_group(df: DataFrame, group: list[str], value: str, tiebreak: lis
     return (indexed.join(starts, group)
             .withColumn(out, F.col("_g") - F.col("_start"))
             .drop("_g", "_start"))
+
+
+def running_total(df: DataFrame, order: list[str | Column], values: list[str],
+                  partitions: int | None = None, inclusive: bool = True) -> DataFrame:
+    """Add ``<v>_cum``: the running sum of each of ``values`` in ascending ``order``.
+
+    The rows are range-partitioned on ``order``; each partition sums its own
+    rows in order, and a table with one row per partition supplies what the
+    earlier partitions add. ``inclusive=False`` leaves the current row out.
+    """
+    n = _partitions(df, partitions)
+    shared_dir(df.sparkSession)
+    parted = (df.repartitionByRange(n, *order).withColumn(_PID, F.spark_partition_id())
+              .checkpoint(eager=True))
+    frame = Window.partitionBy(_PID).orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, 0 if inclusive else -1)
+    local = parted.withColumns({f"_{v}_local": F.coalesce(F.sum(v).over(frame), F.lit(0)) for v in values})
+    totals = parted.groupBy(_PID).agg(*[F.sum(v).alias(f"_{v}_part") for v in values])
+    before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(_PID, *[F.coalesce(F.sum(f"_{v}_part").over(before), F.lit(0)).alias(f"_{v}_offset")
+                                    for v in values])
+    # One row per partition of this job.
+    out = local.join(F.broadcast(offsets), _PID)
+    return out.withColumns({f"{v}_cum": F.col(f"_{v}_offset") + F.col(f"_{v}_local") for v in values}).drop(
+        _PID, *[f"_{v}_local" for v in values], *[f"_{v}_offset" for v in values])
