@@ -173,3 +173,16 @@ def assemble_features(df: DataFrame, cols: list[str], scale: bool = False, out:
         return assembled
     scaler = StandardScaler(inputCol=f"_{out}_raw", outputCol=out, withMean=False, withStd=True)
     return scaler.fit(assembled).transform(assembled).drop(f"_{out}_raw")
+
+
+def sized_for_fitting(df: DataFrame, rows_per_partition: int = 500_000) -> DataFrame:
+    """Coalesce a training frame to about one partition per ``rows_per_partition`` rows.
+
+    Iterative MLlib fits launch jobs every iteration; on a small frame, tasks
+    over many near-empty partitions cost more than the work. Large frames
+    keep their partitioning.
+    """
+    n = df.count()
+    current = df.rdd.getNumPartitions()
+    wanted = max(1, min(current, math.ceil(n / rows_per_partition)))
+    return df.coalesce(wanted) if wanted < current else df

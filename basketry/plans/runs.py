@@ -54,8 +54,8 @@ def feature_engineering_run(spark: SparkSession, data_dir: str, out: str | None
 
 def _classification_rows(spark: SparkSession, data_dir: str) -> list[tuple]:
     rows = churn.training_rows(churn.churn_features(spark, data_dir), churn.CHURN_FEATURES)
-    split = stratified_split(rows.select("customer_id", "churn", *churn.CHURN_FEATURES),
-                             "customer_id", "churn", 0.2, 42).persist()
+    split = mdl.sized_for_fitting(stratified_split(rows.select("customer_id", "churn", *churn.CHURN_FEATURES),
+                                                   "customer_id", "churn", 0.2, 42)).persist()
     train, test = split.where("split = 'train'"), split.where("split = 'test'")
     synthetic = smote(train, "customer_id", "churn", churn.CHURN_FEATURES, 5, 42)
     balanced = (train.select("customer_id", "churn", *churn.CHURN_FEATURES)
@@ -85,7 +85,7 @@ def _classification_rows(spark: SparkSession, data_dir: str) -> list[tuple]:
 
 def _regression_rows(spark: SparkSession, data_dir: str) -> list[tuple]:
     daily = forecasting.day_indexed(trends.daily_sales(dated(spark, data_dir)))
-    split = train_test_split(daily, "ds", 0.2, 42).persist()
+    split = mdl.sized_for_fitting(train_test_split(daily, "ds", 0.2, 42)).persist()
     train, test = split.where("split = 'train'"), split.where("split = 'test'")
     rows = []
     mean = train.agg(F.avg("sales")).first()[0]
