@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.functions.hashing import seeded_order
+from basketry.operators.ordering import global_index
 
 SCALED_ATTRIBUTES = ("age", "membership_years", "transactions_count", "average_spent",
                      "days_since_last_purchase", "website_visits")
@@ -40,10 +41,12 @@ def sample_cap(df: DataFrame, key: str = "customer_id", n: int = 100000,
     """At most ``n`` rows without replacement, every row with equal chance.
 
     Rows are ranked by a seeded hash of the key and the first ``n`` kept, so
-    the sample is fixed by seed and input whatever the partitioning. The cap
-    is the purpose of the operator; Spark plans it as a per-partition top-n.
+    the sample is fixed by seed and input whatever the partitioning. The
+    ranking is the distributed global index, so no sample rows pass through
+    the driver however large ``n`` is.
     """
-    return df.orderBy(seeded_order(seed, key), key).limit(n)
+    ranked = global_index(df.withColumn("_draw", seeded_order(seed, key)), ["_draw", key], "_rank")
+    return ranked.where(F.col("_rank") < n).drop("_draw", "_rank")
 
 
 def standardize(df: DataFrame, cols: tuple[str, ...] | list[str],
