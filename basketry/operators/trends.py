@@ -101,3 +101,16 @@ def top_periods(dated: DataFrame, n: int = 3) -> DataFrame:
     ranked = months.unionByName(weeks).withColumn("rank", F.row_number().over(w))
     return ranked.where(F.col("rank") <= n).select(
         "grain", F.col("rank").cast("int").alias("rank"), "period_start", "sales")
+
+
+def region_monthly_sales(dated: DataFrame, stores: DataFrame) -> DataFrame:
+    """Sales per store region and calendar month; lines without a mapped region are left out.
+
+    Store codes on lines are trimmed before matching the directory. The
+    directory has one row per store, so adaptive execution broadcasts it once
+    measured.
+    """
+    located = (dated.withColumn("store_location", F.trim("store_location"))
+               .join(stores.select("store_location", "region").where(F.col("region").isNotNull()),
+                     "store_location"))
+    return sales_by(with_sales(located), "region", month_start("sale_date").alias("month"))
