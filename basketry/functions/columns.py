@@ -37,3 +37,9 @@ def ordinal_level(col: Column | str) -> Column:
     col = F.col(col) if isinstance(col, str) else col
     return (F.when(col == "Low", 1).when(col == "Medium", 2)
             .when(col == "High", 3).otherwise(0))
+
+
+def trim_space(col: Column | str) -> Column:
+    """Text without outer white space of any kind (spaces, tabs, line breaks)."""
+    col = F.col(col) if isinstance(col, str) else col
+    return F.regexp_replace(col, r"^\s+|\s+$", "")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from basketry.functions.columns import flag_yes, line_sales
+from basketry.functions.columns import flag_yes, line_sales, trim_space
 from basketry.functions.dates import parse_mdy
 from basketry.operators.lines import LINE_KEY
 
@@ -24,7 +24,7 @@ TYPED_LINE_COLUMNS = (
 
 def canonical_payment(col: Column | str) -> Column:
     """Trimmed payment method, written canonically when it matches one ignoring case."""
-    trimmed = F.trim(F.col(col) if isinstance(col, str) else col)
+    trimmed = trim_space(col)
     out = trimmed
     for method in reversed(PAYMENT_METHODS):
         out = F.when(F.lower(trimmed) == method.lower(), F.lit(method)).otherwise(out)
@@ -44,7 +44,7 @@ def typed_lines(valid: DataFrame) -> DataFrame:
         "transaction_id", "line_number", parse_mdy("transaction_date").alias("sale_date"),
         "customer_id", "product_id", "quantity", "unit_price", "discount_applied",
         line_sales().alias("sales"), canonical_payment("payment_method").alias("payment_method"),
-        "channel", F.trim("store_location").alias("store_location"), "transaction_hour",
+        "channel", trim_space("store_location").alias("store_location"), "transaction_hour",
         "ingested_at")
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketry.functions.columns import sum_or_zero
+from basketry.functions.columns import sum_or_zero, trim_space
 from basketry.functions.dates import month_start, week_start
 from basketry.operators.lines import sales_by, with_sales
 
@@ -110,7 +110,7 @@ def region_monthly_sales(dated: DataFrame, stores: DataFrame) -> DataFrame:
     directory has one row per store, so adaptive execution broadcasts it once
     measured.
     """
-    located = (dated.withColumn("store_location", F.trim("store_location"))
+    located = (dated.withColumn("store_location", trim_space("store_location"))
                .join(stores.select("store_location", "region").where(F.col("region").isNotNull()),
                      "store_location"))
     return sales_by(with_sales(located), "region", month_start("sale_date").alias("month"))

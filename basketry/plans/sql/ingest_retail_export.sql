@@ -8,9 +8,9 @@ dated AS (
       AND try_strptime(transaction_date, '%m-%d-%Y') IS NOT NULL
 )
 SELECT transaction_id, line_number, sale_date, customer_id, product_id, quantity, unit_price, discount_applied, sales,
-       CASE lower(trim(payment_method))
+       CASE lower(regexp_replace(payment_method, '^\s+|\s+$', '', 'g'))
             WHEN 'credit card' THEN 'Credit Card' WHEN 'debit card' THEN 'Debit Card'
             WHEN 'cash' THEN 'Cash' WHEN 'mobile payment' THEN 'Mobile Payment'
-            ELSE trim(payment_method) END AS payment_method,
-       channel, trim(store_location) AS store_location, transaction_hour, ingested_at
+            ELSE regexp_replace(payment_method, '^\s+|\s+$', '', 'g') END AS payment_method,
+       channel, regexp_replace(store_location, '^\s+|\s+$', '', 'g') AS store_location, transaction_hour, ingested_at
 FROM dated WHERE quantity IS NOT NULL AND unit_price IS NOT NULL

@@ -8,6 +8,6 @@ dated AS (
       AND try_strptime(transaction_date, '%m-%d-%Y') IS NOT NULL
 )
 SELECT s.region, CAST(date_trunc('month', d.sale_date) AS DATE) AS month, COALESCE(SUM(d.sales), 0) AS sales
-FROM dated d JOIN store_directory s ON trim(d.store_location) = s.store_location
+FROM dated d JOIN store_directory s ON regexp_replace(d.store_location, '^\s+|\s+$', '', 'g') = s.store_location
 WHERE s.region IS NOT NULL
 GROUP BY 1, 2

@@ -1,6 +1,6 @@
 -- Box-plot statistics of stored line total sales per store region.
 WITH lines AS (SELECT DISTINCT * FROM retail_records),
-v AS (SELECT s.region AS g, l.total_sales AS v FROM lines l JOIN store_directory s ON trim(l.store_location) = s.store_location
+v AS (SELECT s.region AS g, l.total_sales AS v FROM lines l JOIN store_directory s ON regexp_replace(l.store_location, '^\s+|\s+$', '', 'g') = s.store_location
       WHERE s.region IS NOT NULL AND l.total_sales IS NOT NULL),
 q AS (SELECT g, COUNT(*) AS n, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS med, quantile_cont(v, 0.75) AS q3 FROM v GROUP BY g)
 SELECT q.g AS region, n AS value_count, q1, med AS median, q3,

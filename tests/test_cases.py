@@ -170,3 +170,10 @@ def test_one_hot_positions_by_code_point(spark):
            for r in customers.one_hot_positions(df).collect()}
     assert got[(1, "social_media_engagement")] == ("Unknown", 1, 2)
     assert got[(2, "income_bracket")] == ("High", 0, 2)
+
+
+def test_payment_method_trims_all_outer_white_space(spark):
+    # Made up for the test: payment text with tabs, line breaks and odd case.
+    df = spark.createDataFrame([("\tcash \n",), (" Credit Card",), ("MOBILE payment",), ("Voucher ",), (None,)], "p string")
+    got = [r[0] for r in df.select(cleaning.canonical_payment("p")).collect()]
+    assert got == ["Cash", "Credit Card", "Mobile Payment", "Voucher", None]
