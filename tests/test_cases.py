@@ -177,3 +177,17 @@ def test_payment_method_trims_all_outer_white_space(spark):
     df = spark.createDataFrame([("\tcash \n",), (" Credit Card",), ("MOBILE payment",), ("Voucher ",), (None,)], "p string")
     got = [r[0] for r in df.select(cleaning.canonical_payment("p")).collect()]
     assert got == ["Cash", "Credit Card", "Mobile Payment", "Voucher", None]
+
+
+def test_knn_with_a_crowd_of_identical_points(spark):
+    # A third of the points share one position, as a hot group would.
+    rng = np.random.default_rng(5)
+    pts = np.vstack([np.repeat([[1.0, 1.0]], 30, axis=0), rng.normal(1, 0.5, (30, 2)), rng.normal(9, 1, (30, 2))])
+    df = spark.createDataFrame([(i, float(a), float(b)) for i, (a, b) in enumerate(pts)], "id long, a double, b double")
+    got = knn(df, "id", ["a", "b"], k=5).toPandas()
+    for i in range(len(pts)):
+        d = np.sqrt(((pts - pts[i]) ** 2).sum(axis=1))
+        order = sorted((d[j], j) for j in range(len(pts)) if j != i)[:5]
+        mine = got[got["id"] == i].sort_values("rank")
+        assert list(mine["neighbor_key"]) == [j for _, j in order]
+        np.testing.assert_allclose(mine["distance"], [dd for dd, _ in order], atol=1e-12)
