@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from basketry.llm.exact_copies import drop_exact_copies
+from basketry.llm.near_copies import drop_near_copies
 from basketry.llm.quality_model import keep_good_documents
 from basketry.llm.source_mixing import resample_documents
 from basketry.llm.token_ids import encode_and_decode
@@ -26,6 +27,11 @@ def different_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return drop_exact_copies(docs)
 
 
+def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """One document of each group whose five-word shingles overlap by four fifths or more."""
+    return drop_near_copies(docs)
+
+
 def mixed_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Every document at least once; those of small sources up to twice."""
     return resample_documents(docs)
@@ -39,6 +45,7 @@ def encoded_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 STAGES = [
     ("quality classifier", good_documents),
     ("exact dedup", different_documents),
+    ("n-gram Jaccard join", distinct_documents),
     ("source mixing", mixed_documents),
     ("byte BPE", encoded_documents),
 ]
