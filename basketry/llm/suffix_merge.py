@@ -98,16 +98,20 @@ def repeated_windows(contexts: list[bytes], sizes: np.ndarray, window: int = WIN
 def find_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Runs of bytes, per text key, that are covered by repeated windows."""
     for table in anchor_groups(batches, TASK_BYTES):
-        distinct, inverse, counts = np.unique(np.array([hashlib.blake2b(x, digest_size=16).digest() for x in table["context"].to_pylist()], "V16").view("S16"),
-                                              return_inverse=True, return_counts=True)
-        first = np.zeros(len(distinct), np.int64)
-        first[inverse[::-1]] = np.arange(len(inverse))[::-1]
-        sizes = np.asarray(table["size"])
-        # A context that another text has in full repeats as a whole; it is merged once, for the others' sake.
-        found = repeated_windows(table["context"].take(first).to_pylist(), sizes[first]) if len(first) > 1 else [np.zeros(sizes[0], bool)]
+        digests = [hashlib.blake2b(x, digest_size=16).digest() for x in table["context"].to_pylist()]
+        _, first, inverse, counts = np.unique(np.frombuffer(b"".join(digests), "V16").view("i8,i8"),
+                                              return_index=True, return_inverse=True, return_counts=True)
+        sizes, anchors = np.asarray(table["size"]), np.asarray(table["anchor"])[first]
+        # A context found twice repeats in full. Merging has to settle those found once, beside all others of their anchor.
+        open_anchors, present = np.unique(anchors[counts == 1]), np.unique(anchors, return_counts=True)
+        merged = np.flatnonzero(np.isin(anchors, open_anchors) & np.isin(anchors, present[0][present[1] > 1]))
+        found = {}
+        if len(merged):
+            chosen = first[merged]
+            found = dict(zip(merged.tolist(), repeated_windows(table["context"].take(chosen).to_pylist(), sizes[chosen])))
         keys, begins, ends = [], [], []
-        for key, start, which in zip(np.asarray(table["key"]), np.asarray(table["start"]), inverse):
-            places = np.arange(len(found[which])) if counts[which] > 1 else np.flatnonzero(found[which])
+        for key, start, size, which in zip(np.asarray(table["key"]), np.asarray(table["start"]), sizes, inverse):
+            places = np.arange(size) if counts[which] > 1 else np.flatnonzero(found[which]) if which in found else np.arange(0)
             if len(places):
                 a, b = covered_runs(places + start, WINDOW)
                 keys += [key] * len(a)
