@@ -162,9 +162,8 @@ def shared_contexts(docs: DataFrame, owners: DataFrame, units: Units, window: in
 def anchor_groups(batches: Iterator[pa.RecordBatch], least_bytes: int) -> Iterator[pa.Table]:
     """Tables of about ``least_bytes`` that hold all contexts of each of their anchors."""
     held, size = [], 0
-    for batch in batches:
-        if not batch.num_rows:
-            continue
+    steps = ((batch, max(1, batch.num_rows * least_bytes // max(1, batch.nbytes))) for batch in batches if batch.num_rows)
+    for batch in (whole.slice(at, step) for whole, step in steps for at in range(0, whole.num_rows, step)):
         held.append(batch)
         size += batch.nbytes
         anchors = np.asarray(batch.column("anchor"))

@@ -23,7 +23,7 @@ from basketry.llm.passages import anchor_groups, byte_units, covered_runs, share
 from basketry.llm.texts import read_documents
 
 WINDOW, GRAM = 200, 48
-SHARDS, TASK_BYTES = 4, 4 << 20
+SHARDS, TASK_BYTES = 4, 1 << 20
 
 
 def eight_bytes(text: np.ndarray) -> np.ndarray:
