@@ -116,8 +116,9 @@ def shared_contexts(docs: DataFrame, owners: DataFrame, units: Units, window: in
     """Contexts of the anchors that occur more than once, sorted so that those of an anchor follow each other.
 
     ``docs`` has doc_id, text and key; ``owners`` has one row per key with the id of the
-    row that stands for it. A context holds the text's bytes, or its words' hashes, for
-    ``size`` windows from window ``start``.
+    row that stands for it. A context holds the text's bytes, or 32 bits of each word's hash, for
+    ``size`` windows from window ``start``. All contexts of an anchor agree in 64 bits of its own hash,
+    so windows that differ in one word are taken for equal once in 2**32 cases, in more words never.
     """
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,6 +138,8 @@ def shared_contexts(docs: DataFrame, owners: DataFrame, units: Units, window: in
                 anchor, start, size = (np.asarray(own.flatten().field(i)) for i in range(3))
                 rows = np.repeat(np.arange(len(counts)), counts)
                 source, bounds = (content, offsets) if in_bytes else units(content, offsets)
+                if not in_bytes:
+                    source = (source >> np.uint64(32)).astype(np.uint32)
                 begin = bounds[rows] + start
                 lengths = size + window - 1
                 ends = np.cumsum(lengths)

@@ -23,7 +23,7 @@ from basketry.llm.passages import anchor_groups, covered_runs, shared_contexts,
 from basketry.llm.suffix_merge import merge_spans
 from basketry.llm.texts import read_documents, text_buffers, word_bounds
 
-WINDOW, GRAM = 13, 5
+WINDOW, GRAM = 13, 4
 SHARD_BYTES = 8 << 20
 
 
@@ -92,11 +92,11 @@ def find_earlier(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 for _, _, key, start, context in own:
                     if not known:
                         break
-                    n = len(context) // 8
+                    n = len(context) // 4
                     if context in known:
                         places = np.arange(n - WINDOW + 1)
                     else:
-                        statistic = automaton.matches(np.frombuffer(context, np.int64).tolist())
+                        statistic = automaton.matches(np.frombuffer(context, np.uint32).tolist())
                         places = np.flatnonzero(np.array(statistic) >= WINDOW) - WINDOW + 1
                     if len(places):
                         a, b = covered_runs(places + start, WINDOW)
@@ -106,7 +106,7 @@ def find_earlier(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 for *_, context in own:
                     if context not in known:
                         known.add(context)
-                        automaton.add(np.frombuffer(context, np.int64).tolist())
+                        automaton.add(np.frombuffer(context, np.uint32).tolist())
         if keys:
             yield pa.RecordBatch.from_pydict({"key": np.array(keys, np.int64), "begin": np.array(begins, np.int32),
                                               "end": np.array(ends, np.int32)})
