@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketry.llm.texts import text_buffers, word_bounds
+from basketry.llm.texts import pack_text, text_buffers, unpack_texts, word_bounds
 
 _BASE = 0x9E3779B97F4A7C15
 _VALUES = np.random.default_rng(11).integers(1, 2**63, 256, dtype=np.uint64)
@@ -132,7 +132,7 @@ def shared_contexts(docs: DataFrame, owners: DataFrame, units: Units, window: in
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             places = batch.column("places")
-            for row, content, offsets in text_buffers(batch.column("text")):
+            for row, content, offsets in text_buffers(unpack_texts(batch.column("packed"))):
                 own = places.slice(row, len(offsets) - 1)
                 counts = np.diff(np.asarray(own.offsets))
                 anchor, start, size = (np.asarray(own.flatten().field(i)) for i in range(3))
@@ -156,8 +156,8 @@ def shared_contexts(docs: DataFrame, owners: DataFrame, units: Units, window: in
               .mapInArrow(keep_repeated, ANCHORS)
               .groupBy("key").agg(F.collect_list(F.struct("anchor", "start", "size")).alias("places")))
     wanted = places.join(owners.select("key", "owner"), "key")
-    return (docs.withColumnRenamed("doc_id", "_id").join(wanted, "key").where(F.col("_id").eqNullSafe(F.col("owner")))
-            .select("key", F.coalesce("owner", F.lit(2**63 - 1)).cast("long").alias("owner"), "text", "places")
+    return (docs.select(F.col("doc_id").alias("_id"), "key", pack_text("text").alias("packed")).join(wanted, "key").where(F.col("_id").eqNullSafe(F.col("owner")))
+            .select("key", F.coalesce("owner", F.lit(2**63 - 1)).cast("long").alias("owner"), "packed", "places")
             .mapInArrow(cut, "anchor long, owner long, key long, start int, size int, context binary")
             .repartition("anchor").sortWithinPartitions("anchor", "owner", "key", "start"))
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from basketry.llm.passages import anchor_groups, covered_runs, shared_contexts, text_key, word_units
 from basketry.llm.suffix_merge import merge_spans
-from basketry.llm.texts import read_documents, text_buffers, word_bounds
+from basketry.llm.texts import pack_text, read_documents, text_buffers, unpack_texts, word_bounds
 
 WINDOW, GRAM = 13, 4
 SHARD_BYTES = 8 << 20
@@ -130,7 +130,7 @@ def remove_earlier_passages(docs: DataFrame) -> DataFrame:
         for batch in batches:
             late, spans = batch.column("late").to_pylist(), batch.column("spans")
             counts, removed, kept = [], [], []
-            for row, content, offsets in text_buffers(batch.column("text")):
+            for row, content, offsets in text_buffers(unpack_texts(batch.column("packed"))):
                 starts, ends, rows = word_bounds(content, offsets)
                 bounds, data = np.searchsorted(rows, np.arange(len(offsets))), content.tobytes()
                 for i in range(len(offsets) - 1):
@@ -148,7 +148,8 @@ def remove_earlier_passages(docs: DataFrame) -> DataFrame:
                                               "kept": pa.array(kept, pa.string())})
 
     late = F.coalesce(F.col("doc_id") > F.col("owner"), F.col("doc_id").isNull() & F.col("owner").isNotNull())
-    return (rows.join(decisions, "key").select(F.col("doc_id").cast("long").alias("doc_id"), "text", late.alias("late"), "spans")
+    return (rows.select("doc_id", "key", pack_text("text").alias("packed")).join(decisions, "key")
+            .select(F.col("doc_id").cast("long").alias("doc_id"), "packed", late.alias("late"), "spans")
             .mapInArrow(cut, "doc_id long, n_words long, n_removed long, kept string"))
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.llm.passages import anchor_groups, byte_units, covered_runs, shared_contexts, text_key
-from basketry.llm.texts import read_documents
+from basketry.llm.texts import pack_text, read_documents, unpack_texts
 
 WINDOW, GRAM = 200, 48
 SHARDS, TASK_BYTES = 4, 1 << 20
@@ -150,8 +150,8 @@ def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out: dict[str, list] = {"n_bytes": [], "n_removed": [], "n_spans": [], "kept": []}
-            for text, copies, found in zip(batch.column("text"), batch.column("copies"), batch.column("spans")):
-                content = (text.as_py() or "").encode()
+            for text, copies, found in zip(unpack_texts(batch.column("packed")), batch.column("copies"), batch.column("spans")):
+                content = text.as_py()
                 whole = copies.as_py() > 1 and len(content) >= WINDOW
                 runs = [(0, len(content))] if whole else merge_spans(found.as_py() or [])
                 edges = [0, *(x for run in runs for x in run), len(content)]
@@ -160,7 +160,8 @@ def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
                     out[name].append(value)
             yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), **out})
 
-    return (rows.join(decisions, "key").select(F.col("doc_id").cast("long").alias("doc_id"), "text", "copies", "spans")
+    return (rows.select("doc_id", "key", pack_text("text").alias("packed")).join(decisions, "key")
+            .select(F.col("doc_id").cast("long").alias("doc_id"), "packed", "copies", "spans")
             .mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))
 
 

@@ -10,7 +10,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 SLICE_BYTES = 2 << 20
 WHITE_SPACE = (0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D)
@@ -20,6 +23,19 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
+@F.arrow_udf(BinaryType())
+def pack_text(texts: pa.Array) -> pa.Array:
+    """Each text compressed, for joins that have to move whole texts; null counts as empty."""
+    pack = zstandard.ZstdCompressor(level=3, write_checksum=False).compress
+    return pa.array([pack((text.as_py() or "").encode()) for text in texts], pa.binary())
+
+
+def unpack_texts(column: pa.Array) -> pa.Array:
+    """The UTF-8 bytes of packed texts."""
+    unpack = zstandard.ZstdDecompressor().decompress
+    return pa.array([unpack(text.as_py()) for text in column], pa.large_binary())
+
+
 def text_buffers(column: pa.Array | pa.ChunkedArray,
                  slice_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Yield ``(first_row, bytes, offsets)`` for runs of rows of about ``slice_bytes``.
