@@ -112,7 +112,7 @@ def walk_forward_folds(dated: DataFrame, folds: int = 10) -> DataFrame:
     """
     indexed = time_index(dated, "position")
     size = indexed.agg(F.floor(F.count(F.lit(1)) / folds).cast("long").alias("_s"))
-    fold = F.floor(F.col("position") / F.col("_s")).cast("int")
+    fold = F.floor(F.try_divide(F.col("position"), F.col("_s"))).cast("int")
     # ``size`` is a single row.
     return (indexed.crossJoin(F.broadcast(size))
             .select("transaction_id", "line_number", "position",

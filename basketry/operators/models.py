@@ -115,7 +115,7 @@ def classifier_pipeline(kind: str, feature_cols: list[str], stats: dict[str, tup
         comps = params.pop("components", 200)
         reg = params.pop("regParam", 1e-3)
         stages += [fourier_feature_stage(cols, comps, gamma, seed),
-                   LinearSVC(featuresCol="features", labelCol=label, regParam=reg, maxIter=100,
+                   LinearSVC(featuresCol="features", labelCol=label, regParam=reg, maxIter=100, standardization=False,
                              rawPredictionCol="svm_margin", predictionCol="svm_prediction"),
                    # Platt scaling: a logistic model on the SVM margin gives probabilities.
                    LogisticRegression(featuresCol="svm_margin", labelCol=label, regParam=1e-6)]

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 
 from basketry.operators import customers as cust
 from basketry.operators import splits
 from basketry.operators.lines import current_customers
 from basketry.plans.common import customers, labelled_customers
-from basketry.session import shared_dir
+from basketry.session import new_run_dir
 from basketry.sources.tables import read_parquet, read_table, write_table
 from basketry.sources.schemas import CUSTOMER_PROFILES
 from basketry.sources.versions import latest_version, next_version
@@ -41,16 +39,12 @@ def upsert_customer_dimension(spark: SparkSession, snapshots: DataFrame, table_d
 
 
 def current_customer_profiles(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
-    """The current snapshot of every customer, written as an upserted dimension table."""
-    table_dir = table_dir or f"{shared_dir(spark)}/basketry/tables/customer_dimension/{_slug(data_dir)}"
+    """The current snapshot of every customer, upserted into ``table_dir`` or a new dimension table."""
+    table_dir = table_dir or new_run_dir(spark, "customer_dimension")
     snapshots = read_table(spark, data_dir, "customer_profiles")
     return upsert_customer_dimension(spark, snapshots, table_dir).select(*CUSTOMER_PROFILES.fieldNames())
 
 
-def _slug(path: str) -> str:
-    return hashlib.sha1(path.rstrip("/").encode()).hexdigest()[:12]
-
-
 def churn_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and share of current customers per churn label."""
     return cust.churn_distribution(customers(spark, data_dir))
