@@ -15,6 +15,7 @@ import base64
 import os
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import regex
 import tiktoken
@@ -74,7 +75,9 @@ def encode_texts(docs: DataFrame, ranks: bytes, text: str = "text", out: str = "
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         encoding = load_encoding(shared.value)
-        return pa.array([encoding.encode_ordinary(x.as_py() or "") for x in texts], pa.list_(pa.int32()))
+        found = [encoding.encode_to_numpy(x.as_py() or "", disallowed_special=()).astype(np.int32) for x in texts]
+        ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
+        return pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.int32), *found]))
 
     @F.arrow_udf("array<long>")
     def starts(chunks: pa.Array, at: pa.Array, last: pa.Array) -> pa.Array:
