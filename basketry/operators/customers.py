@@ -104,3 +104,40 @@ def recency_scores(customers: DataFrame, purchase_metrics: DataFrame,
     """Labelled customers with their purchase recency (null without dated lines)."""
     return (customers.where(F.col(label).isNotNull()).select("customer_id", label)
             .join(purchase_metrics.select("customer_id", "recency_days"), "customer_id", "left"))
+
+
+def score_drift(scores: DataFrame, run: str, score: str) -> DataFrame:
+    """Rows of each run per band of ``score``, as count, share and change of share since the run before.
+
+    Band b, 0 to 9, holds scores from b/10 to below (b+1)/10, and 1 is in band 9. Band -1
+    holds what is no score: null, not a number or outside 0 to 1. Every run has all bands.
+    """
+    value = F.col(score)
+    band = F.when(value.between(0, 1), F.least(F.floor(value * 10), F.lit(9))).otherwise(-1)
+    counts = scores.select(run, band.alias("_band")).groupBy(run).agg(
+        F.count(F.lit(1)).alias("_all"), F.array(*[F.count_if(F.col("_band") == b) for b in range(-1, 10)]).alias("_counts"))
+    rows = counts.select(run, "_all", F.posexplode("_counts").alias("_place", "customer_count")).select(
+        run, (F.col("_place") - 1).alias("band"), "customer_count", (F.col("customer_count") / F.col("_all")).alias("share"))
+    before = F.lag("share").over(Window.partitionBy("band").orderBy(run))  # one row per run
+    return rows.withColumn("share_change", F.col("share") - before)
+
+
+def cohort_retention(purchases: DataFrame) -> DataFrame:
+    """Active customers per cohort (month of first purchase) and months since, without gaps up to the latest month.
+
+    ``purchases`` holds ``customer_id`` and ``month``, a month's first day. They are reduced to one row per
+    customer and month before anything else, so a customer with many purchases weighs no more than others.
+    """
+    active = purchases.where("customer_id IS NOT NULL").distinct().withColumn(
+        "cohort", F.min("month").over(Window.partitionBy("customer_id")))
+    since = F.months_between("month", "cohort").cast("int")
+    counts = active.groupBy("cohort", since.alias("months_since")).agg(F.count(F.lit(1)).alias("active_count"))
+    latest = purchases.agg(F.max("month").alias("_latest"))
+    # From here on the rows are bounded by the calendar.
+    grid = (counts.where("months_since = 0").select("cohort", F.col("active_count").alias("customer_count"))
+            .crossJoin(F.broadcast(latest))
+            .select("cohort", "customer_count",
+                    F.explode(F.sequence(F.lit(0), F.months_between("_latest", "cohort").cast("int"))).alias("months_since")))
+    return (grid.join(counts, ["cohort", "months_since"], "left")
+            .select("cohort", "months_since", "customer_count", F.coalesce("active_count", F.lit(0)).alias("active_count"))
+            .withColumn("retention", F.col("active_count") / F.col("customer_count")))

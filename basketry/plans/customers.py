@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from basketry.functions.dates import month_start
 from basketry.operators import customers as cust
 from basketry.operators import splits
 from basketry.operators.lines import current_customers
-from basketry.plans.common import customers, labelled_customers
+from basketry.plans.common import customers, dated, labelled_customers
 from basketry.session import new_run_dir
 from basketry.sources.tables import read_parquet, read_table, write_table
 from basketry.sources.schemas import CUSTOMER_PROFILES
@@ -100,3 +102,14 @@ def kfold_assign(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 42)
     """Five stratified cross-validation folds of labelled customers."""
     return splits.kfold_assign(labelled_customers(spark, data_dir).select("customer_id", "churn"),
                                "customer_id", k, seed, label="churn").select("customer_id", "churn", "fold")
+
+
+def churn_score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of customers per scoring run and tenth of the churn score, and its change since the run before."""
+    scores = read_table(spark, data_dir, "churn_scores").distinct()
+    return cust.score_drift(scores, "run_date", "churn_probability")
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of customers who buy again in each month after the month of their first purchase."""
+    return cust.cohort_retention(dated(spark, data_dir).select("customer_id", month_start("sale_date").alias("month")))

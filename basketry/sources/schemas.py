@@ -67,12 +67,15 @@ STORE_DIRECTORY = _schema(
     ("store_zip_code", _S), ("region", _S),
 )
 
+CHURN_SCORES = _schema(("customer_id", _L), ("run_date", T.DateType()), ("churn_probability", _D))
+
 TABLE_SCHEMAS = {
     "retail_records": RETAIL_RECORDS,
     "customer_profiles": CUSTOMER_PROFILES,
     "product_catalog": PRODUCT_CATALOG,
     "demand_labels": DEMAND_LABELS,
     "store_directory": STORE_DIRECTORY,
+    "churn_scores": CHURN_SCORES,
 }
 
 # Column groups of the wide export, used to split it into entity tables.

@@ -9,7 +9,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ("retail_records", "customer_profiles", "product_catalog", "demand_labels",
-          "store_directory")
+          "store_directory", "churn_scores")
 
 
 def duckdb_frame(sql: str, data_dir: str) -> pd.DataFrame:
