@@ -8,6 +8,7 @@ import os
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from basketry.llm import balanced_shards, exact_copies, near_copies, quality_model, quality_rules, secret_scan
@@ -82,6 +83,21 @@ def test_near_copies_link(docs):
     assert stays.columns == docs.columns and stays.where("doc_id IN (2, 4)").isEmpty() and stays.where("doc_id = 7").count() == 1
 
 
+@pytest.mark.parametrize("similar", [80, 90])
+def test_signature_tree_finds_every_link(similar):
+    rng = np.random.default_rng(similar)
+    sets = [np.unique(rng.integers(0, 2**63, 5 + i % 40, dtype=np.uint64)) for i in range(150)]
+    for i in range(150):  # copies that differ in up to seven shingles
+        sets.append(np.unique(np.concatenate([sets[i][i % 4:], rng.integers(0, 2**63, i % 5, dtype=np.uint64)])))
+    labels, group = near_copies.SignatureTree(sets, similar).join(), list(range(len(sets)))
+    plain = [set(s.tolist()) for s in sets]
+    for a in range(len(sets)):
+        for b in range(a):
+            if 100 * len(plain[a] & plain[b]) >= similar * len(plain[a] | plain[b]):
+                group = [group[b] if g == group[a] else g for g in group]
+    assert len(set(zip(labels.tolist(), group))) == len(set(group)) == len(set(labels.tolist())) < len(sets)
+
+
 def test_shards_are_even_and_gapless(docs):
     rows = balanced_shards.shard_by_metadata(docs, 3).collect()
     for shard in range(3):
