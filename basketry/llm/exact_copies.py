@@ -5,8 +5,9 @@ hash of that form is the index key. A directory over the leading bits of the key
 doubles wherever a bucket holds more keys than its capacity: a bucket at depth d
 splits into two at depth d + 1. Each bucket is then one key range with one
 owner task, which chains the different texts that share a key and tells them
-apart by their bytes. Copies are merged into counts before any shuffle, so a
-text that makes up a third of all rows weighs as much in its bucket as any other.
+apart by their bytes. Only texts whose key occurs again travel there: a bitmap of those
+keys, sent to every task, holds back nearly all others. Copies are merged into counts before
+any shuffle, so a text that makes up a third of all rows weighs as much in its bucket as any other.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from basketry.llm.texts import read_documents
 from basketry.session import new_run_dir
 
 BUCKET_KEYS = 1 << 16
+#: Most bits of the bitmap of repeated keys (32 MB). A fuller bitmap lets more texts pass and changes no result.
+BITMAP_BITS = 1 << 28
 
 
 def normalised(text: str = "text") -> Column:
@@ -55,14 +58,29 @@ def prefix(depth: int, key: str = "key") -> Column:
     return F.shiftrightunsigned(key, 64 - depth) if depth else F.lit(0).cast("long")
 
 
+def with_repeated_key(rows: DataFrame, shared: DataFrame, most_bits: int = BITMAP_BITS) -> DataFrame:
+    """The ``rows`` whose key is in ``shared``, and about one in sixteen of the others.
+
+    Every shared key sets one bit, in pieces of 4 KB. No row moves for this.
+    """
+    bits = min(most_bits, 1 << max(15, (16 * shared.count()).bit_length()))
+    place = F.col("key").bitwiseAND(F.lit(bits - 1))
+    piece, inside = F.shiftright(place, 15), place.bitwiseAND(F.lit(32767))
+    pieces = shared.groupBy(piece.alias("_piece")).agg(F.bitmap_construct_agg(inside).alias("_bits"))
+    octet = F.conv(F.hex(F.substring("_bits", (F.shiftright(inside, 3) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    marked = rows.join(F.broadcast(pieces), piece == F.col("_piece"))
+    return marked.where(F.getbit(octet, inside.bitwiseAND(F.lit(7)).cast("int")) == 1).select(*rows.columns)
+
+
 def chain_copies(docs: DataFrame, shared: DataFrame, directory: DataFrame, path: str) -> DataFrame:
     """Write the index of texts whose key occurs more than once, one bucket per owner task, and read it back.
 
     ``shared`` holds those keys. Texts under one key are compared by their bytes;
     each different one is a link of the key's chain with its copies and the row that stays.
     """
-    repeated = docs.select("doc_id", F.char_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_chars"),
-                           normalised().alias("_plain")).withColumn("key", F.xxhash64("_plain")).join(shared, "key", "left_semi")
+    texts = docs.select("doc_id", F.char_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_chars"),
+                        normalised().alias("_plain")).withColumn("key", F.xxhash64("_plain"))
+    repeated = with_repeated_key(texts, shared)
     links = (repeated.groupBy("key", "_plain", "n_chars").agg(F.min("doc_id").alias("_first"), F.count(F.lit(1)).alias("_copies"))
              .select("key", "n_chars", "_first", "_copies", F.sha2("_plain", 256).alias("text_sha256")))
     depths = [row.depth for row in directory.select("depth").distinct().collect()] or [0]

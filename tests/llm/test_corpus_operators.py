@@ -135,3 +135,11 @@ def test_empty_tables(docs):
                 balanced_shards.shard_by_metadata, source_mixing.mix_sources, quality_rules.apply_quality_rules,
                 near_copies.drop_near_copies, token_ids.encode_and_decode, secret_scan.scan_secrets):
         assert job(none).count() == 0, job.__name__
+
+
+def test_bitmap_lets_every_repeated_key_pass(spark):
+    rows = spark.range(4000).select("id", F.xxhash64(F.when(F.col("id") < 200, F.col("id") % 50).otherwise(F.col("id"))).alias("key"))
+    shared = rows.groupBy("key").count().where("count > 1").select("key")
+    passed = {r.id for r in exact_copies.with_repeated_key(rows, shared).collect()}
+    assert set(range(200)) <= passed and len(passed) < 400
+    assert exact_copies.with_repeated_key(rows, shared.limit(0)).isEmpty()
