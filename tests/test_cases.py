@@ -121,7 +121,18 @@ def test_auc_worked_case(spark):
 
 def test_silhouette_is_euclidean(spark):
     df = spark.createDataFrame([(1, 0.0, 0), (2, 1.0, 0), (3, 4.0, 1), (4, 5.0, 1)], "id long, x double, c int")
-    assert segments.silhouette(df, ["x"], "c", "id") == pytest.approx(0.746032, abs=1e-6)
+    assert segments.silhouette(df, ["x"], "c") == pytest.approx(0.746032, abs=1e-6)
+
+
+def test_silhouette_counts_every_row(spark):
+    rng = np.random.default_rng(8)
+    x, c = rng.integers(0, 12, (300, 2)).astype(float), rng.integers(0, 3, 300)
+    distance = np.sqrt(((x[:, None] - x) ** 2).sum(axis=2))
+    inside = np.array([distance[i, c == c[i]].sum() / ((c == c[i]).sum() - 1) for i in range(300)])
+    outside = np.array([min(distance[i, c == k].mean() for k in range(3) if k != c[i]) for i in range(300)])
+    df = spark.createDataFrame([(*map(float, p), int(k)) for p, k in zip(x, c)], "x double, y double, c int")
+    expected = ((outside - inside) / np.maximum(inside, outside)).mean()
+    assert segments.silhouette(df, ["x", "y"], "c", block_rows=50) == pytest.approx(expected)
 
 
 def test_impute_mean_truncates_integers(spark):
