@@ -2,9 +2,10 @@
 
 A worklist starts with the text itself. Every layer is scanned for secrets and
 unwrapped one step in each way that applies: URL escapes, Unicode escapes,
-base64 runs, and compressed content of either. New layers join the list until
-none is left; a layer seen before is not read again, so cycles end. Each
-layer carries, per character, the span of the original text that it came from.
+base64 runs, and compressed content of either. New contents join the list until
+none is left. Equal contents are read once, so cycles end, and what they hold is
+reported at every place where they occur. An unescaped layer carries, per
+character, the span of the text that it came from.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from functools import reduce
+from heapq import heapify, heappop, heappush
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -82,8 +84,11 @@ def readable(content: bytes) -> str | None:
     return None if re.search(r"[\x00-\x08\x0E-\x1F\x7F]", text) else text
 
 
-def unescape(layer: Layer, limit: int) -> Iterator[Layer | tuple[int, int]]:
-    """The layer with every URL and Unicode escape replaced, and compressed content found in URL escapes."""
+def unescape(layer: Layer, limit: int) -> Iterator[Layer | tuple[str | None, int, int]]:
+    """The layer with every URL and Unicode escape replaced, and compressed content found in URL escapes.
+
+    Content comes with its span; ``None`` stands for content larger than ``limit``.
+    """
     pieces, spans, at = [], [], 0
     for match in ESCAPED.finditer(layer.text):
         start, end = match.span()
@@ -94,9 +99,9 @@ def unescape(layer: Layer, limit: int) -> Iterator[Layer | tuple[int, int]]:
             content = bytes.fromhex(match[1].replace("%", ""))
             opened = inflate(content, limit)
             if opened is None:
-                yield layer.origin(start, end)
+                yield None, *layer.origin(start, end)
             elif opened is not content and (text := readable(opened)):
-                yield Layer(text, [layer.origin(start, end)] * len(text), layer.depth + 1)
+                yield text, *layer.origin(start, end)
             decoded, place = content.decode(errors="replace"), start
             for char in decoded:
                 width = 3 * (len(char.encode()) if char != "�" else 1)
@@ -113,8 +118,8 @@ def unescape(layer: Layer, limit: int) -> Iterator[Layer | tuple[int, int]]:
         yield Layer("".join(pieces), spans, layer.depth + 1)
 
 
-def unpack(layer: Layer, limit: int) -> Iterator[Layer | tuple[int, int]]:
-    """What the layer's base64 runs hold, decompressed if need be."""
+def unpack(layer: Layer, limit: int) -> Iterator[tuple[str | None, int, int]]:
+    """What the layer's base64 runs hold, decompressed if need be, with their spans; ``None`` if larger than ``limit``."""
     for match in PACKED.finditer(layer.text):
         run = match[0].rstrip("=").translate(str.maketrans("-_", "+/"))
         if len(run) % 4 == 1:
@@ -125,9 +130,30 @@ def unpack(layer: Layer, limit: int) -> Iterator[Layer | tuple[int, int]]:
             continue
         opened = inflate(content, limit)
         if opened is None:
-            yield layer.origin(*match.span())
+            yield None, *layer.origin(*match.span())
         elif text := readable(opened):
-            yield Layer(text, [layer.origin(*match.span())] * len(text), layer.depth + 1)
+            yield text, *layer.origin(*match.span())
+
+
+def read_forms(text: str, layer_bytes: int) -> tuple[dict[tuple[str, int, int], int], list[tuple[str, int, int, int]]]:
+    """Secrets of a text, as written and with its escapes replaced, and what its packed runs hold.
+
+    Secrets are ``(kind, start, end)`` with their depth, contents ``(text, start, end, depth)``.
+    """
+    layer, found, held = Layer(text), {}, []
+    while layer:
+        for kind, start, end in find_plain(layer.text):
+            found.setdefault((kind, *layer.origin(start, end)), layer.depth)
+        plain = None
+        for new in (*unescape(layer, layer_bytes), *unpack(layer, layer_bytes)):
+            if isinstance(new, Layer):
+                plain = new
+            elif new[0] is None:
+                found.setdefault(("unread", *new[1:]), layer.depth + 1)
+            else:
+                held.append((*new, layer.depth + 1))
+        layer = plain
+    return found, held
 
 
 def find_secrets(text: str, layer_bytes: int = LAYER_BYTES) -> list[tuple[str, int, int, int]]:
@@ -135,18 +161,31 @@ def find_secrets(text: str, layer_bytes: int = LAYER_BYTES) -> list[tuple[str, i
 
     A compressed layer that unfolds to more than ``layer_bytes`` is reported as ``unread``.
     """
-    todo, seen, found = [Layer(text)], {text}, {}
-    while todo:
-        layer = todo.pop()
-        for kind, start, end in find_plain(layer.text):
-            key = (kind, *layer.origin(start, end))
-            found[key] = min(layer.depth, found.get(key, layer.depth))
-        for new in (*unescape(layer, layer_bytes), *unpack(layer, layer_bytes)):
-            if isinstance(new, tuple):
-                found.setdefault(("unread", *new), layer.depth + 1)
-            elif new.text not in seen:
-                seen.add(new.text)
-                todo.append(new)
+    numbers, texts, above, kinds, nearest = {text: 0}, [text], [{}], [{}], []
+    for number, own in enumerate(texts):  # grows while it is read
+        secrets, held = read_forms(own, layer_bytes)
+        if not number:
+            found, places = secrets, held
+        nearest += [(depth, kind, number) for (kind, _, _), depth in secrets.items()]
+        for inner, _, _, depth in held:
+            if inner not in numbers:
+                numbers[inner] = len(texts)
+                texts.append(inner)
+                above.append({})
+                kinds.append({})
+            holders = above[numbers[inner]]
+            holders[number] = min(depth, holders.get(number, depth))
+    # What a text holds is also held by every text around it; the least depth comes first.
+    heapify(nearest)
+    while nearest:
+        depth, kind, number = heappop(nearest)
+        if kind not in kinds[number]:
+            kinds[number][kind] = depth
+            for holder, step in above[number].items():
+                heappush(nearest, (depth + step, kind, holder))
+    for inner, start, end, step in places:
+        for kind, depth in kinds[numbers[inner]].items():
+            found[kind, start, end] = min(step + depth, found.get((kind, start, end), step + depth))
     ranked = sorted(found.items(), key=lambda x: (x[0][1], KINDS.index(x[0][0]), x[0][2]))
     return [(*key, depth) for key, depth in ranked]
 

@@ -122,6 +122,16 @@ def test_secrets_in_nested_layers():
     assert secret_scan.find_secrets("") == []
 
 
+def test_every_copy_of_an_encoded_secret_is_found():
+    secret = base64.b64encode(b"token = abcdefgh12").decode()  # made up for the test
+    outer = base64.b64encode(f"first {secret}".encode()).decode()
+    text = f"{secret} and {secret} in %20 {outer} {outer}"
+    found = secret_scan.find_secrets(text)
+    for part, depth in ((secret, 1), (outer, 2)):
+        assert [x for x in found if text[x[1]:x[2]] == part] == [("assign", m.start(), m.end(), depth) for m in re.finditer(re.escape(part), text)]
+    assert len(found) == 4
+
+
 def test_classifier_on_held_out_rows(spark):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     scored = quality_model.score_document_quality(spark, root)
