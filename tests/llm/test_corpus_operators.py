@@ -84,6 +84,17 @@ def test_near_copies_link(docs):
     assert stays.columns == docs.columns and stays.where("doc_id IN (2, 4)").isEmpty() and stays.where("doc_id = 7").count() == 1
 
 
+def test_near_copies_go_by_text_where_ids_are_missing_or_repeat(spark):
+    other, third = (" ".join(f"{c}{i * i % 89}y{i}" for i in range(60)) for c in "qz")
+    rows = [(1, LONG), (None, LONG + " end"), (None, "nothing like the others at all"),  # a null id beside an unrelated one
+            (2, LONG + " stop"), (2, other), (3, other + " end"),  # id 2 stands for one group and goes in another
+            (None, third), (None, third + " end"), (None, third + " stop"), (None, ""), (None, None)]
+    stays = [tuple(r) for r in near_copies.drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()]
+    last = [x for x in stays if (x[1] or "").startswith(third)]
+    assert len(last) == 1
+    assert Counter(stays) == Counter([rows[0], rows[2], rows[4], *last, rows[9], rows[10]])
+
+
 @pytest.mark.parametrize("similar", [80, 90])
 def test_signature_tree_finds_every_link(similar):
     rng = np.random.default_rng(similar)
