@@ -19,8 +19,9 @@ from basketry.session import new_run_dir
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
 WINDOW = 5
-#: Per measure, the spread that counts as normal even where most documents are alike.
-MEASURES = {"symbols_per_word": 0.05, "word_length": 0.5, "repeated_lines": 0.05, "repeated_words": 0.05}
+#: Per measure, the spread that counts as normal even where most documents are alike. Documents
+#: with over a fifth of repeated words fail anyway, so for these the limit has to lie well below.
+MEASURES = {"symbols_per_word": 0.05, "word_length": 0.5, "repeated_lines": 0.05, "repeated_words": 0.025}
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -51,12 +52,13 @@ def text_measures(text: str = "text") -> Column:
     content = F.coalesce(F.col(text), F.lit(""))
     words = F.regexp_extract_all(content, F.lit(WORD), F.lit(0))
     lines = F.filter(F.split(content, "\n"), lambda x: x.rlike(WORD))
-    return let(words, lambda w: F.struct(
+    return let(words, lambda w: let(lines, lambda x: F.struct(
         F.size(w).cast("long").alias("n_words"),
         F.char_length(F.array_join(w, "")).cast("long").alias("word_chars"),
         F.char_length(F.regexp_replace(content, f"[^{SYMBOLS}]+", "")).cast("long").alias("n_symbols"),
-        let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
-        repeated_words(w).alias("n_repeat_words")))
+        F.size(x).cast("long").alias("n_lines"),
+        (F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
+        repeated_words(w).alias("n_repeat_words"))))
 
 
 def fences(measured: DataFrame, width: float, least_rows: int, accuracy: int) -> DataFrame:
@@ -93,7 +95,7 @@ def apply_quality_rules(docs: DataFrame, width: float = 4.0, least_rows: int = 2
     measured = docs.sparkSession.read.parquet(path).withColumns({
         "base_failed": (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words")),
         "symbols_per_word": F.col("n_symbols") / words, "word_length": F.col("word_chars") / F.greatest("n_words", F.lit(1)),
-        "repeated_lines": F.col("n_dup_lines") / words, "repeated_words": F.col("n_repeat_words") / words})
+        "repeated_lines": F.col("n_dup_lines") / (F.col("n_lines") + 2), "repeated_words": F.col("n_repeat_words") / words})
     limits = fences(measured.where(~F.col("base_failed")), width, least_rows, accuracy)
     inside = F.lit(True)
     for measure in MEASURES:

@@ -52,6 +52,17 @@ def test_base_counts(docs):
         assert row.base_failed == (len(words) < 10 or 100 * len(repeated) > 20 * len(words))
 
 
+def test_repetition_unusual_for_its_source_is_rejected(spark):
+    plain = [" ".join(f"word{i}x{k}" for k in range(100)) for i in range(250)]
+    words = " ".join([*plain[0].split()[:92], *plain[0].split()[:8]])  # 16 of 100 words, within the base rule
+    lines = "\n".join(f"read more here\n{' '.join(f'line{i}y{k}' for k in range(8))}" for i in range(10))
+    once = f"{plain[1]}\nread more here\n{plain[2]}\nread more here"
+    texts = [*plain, words, lines, once]
+    rows = quality_rules.apply_quality_rules(spark.createDataFrame([(i, t, "en", "a") for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string"))
+    assert rows.where("base_failed").isEmpty()
+    assert {r.doc_id for r in rows.where("NOT kept").collect()} == {250, 251}
+
+
 def test_one_of_equal_texts_stays(docs):
     rows = exact_copies.find_exact_copies(docs, capacity=1).collect()
     assert Counter(r.kept for r in rows) == {True: 7, False: 3}
