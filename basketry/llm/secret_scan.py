@@ -11,12 +11,14 @@ character, the span of the text that it came from.
 from __future__ import annotations
 
 import base64
-import binascii
 import re
 import zlib
-from collections.abc import Iterator
+from bisect import bisect_left, bisect_right
+from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
 from heapq import heapify, heappop, heappush
+from itertools import accumulate
+from urllib.parse import unquote_to_bytes
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -30,13 +32,21 @@ ASSIGN = re.compile(r"""((?ai:password|passwd|secret|token|api_?key))["']?\x20*[
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 ESCAPED = re.compile(r"((?:%[0-9A-Fa-f]{2})+)|\\u([0-9A-Fa-f]{4})|\\u\{([0-9A-Fa-f]{1,6})\}|\\x([0-9A-Fa-f]{2})")
-PACKED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
+CONTROL = re.compile(rb"[\x00-\x08\x0E-\x1F\x7F]")
+# Base64 may be wrapped over lines, and stand in a path or behind a joined word.
+PACKED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]+(?:\r?\n[\x20\t]*[A-Za-z0-9+/_-]+)*={0,2}")
+JOINT = re.compile(r"[+/_-]")
+STANDARD = str.maketrans("-_", "+/")
+LEAST_RUN, WRAPPED = 16, 60
+# Gzip or zlib bytes in URL escapes; encoders leave letters, digits and some signs as they are.
+ZIPPED = re.compile(r"%1[Ff]%8[Bb]|(?:x|%78)(?:%01|%5[Ee]|%9[Cc]|%[Dd][Aa])")
+URL_BYTES = re.compile(r"(?:%[0-9A-Fa-f]{2}|[A-Za-z0-9_.~!*'();:@&=+$,/?#\[\]-]){1,256}")
 # Quick tests over whole batches: a text that passes no list of tests needs no closer look. Base64 of a
 # secret, or of compressed bytes, mixes digits or capitals into its small letters; long plain words don't.
 HINTS = {
     "assign": [r"(?i)password|passwd|secret|token|api_?key"], "access": [r"AKIA[A-Z0-9]{16}"], "hex": [r"[0-9a-f]{24}"],
     "escaped": [r"%[0-9A-Fa-f]{2}|\\u[0-9A-Fa-f{]|\\x[0-9A-Fa-f]"],
-    "packed": [r"[a-z][A-Z]|[0-9][A-Za-z]|[A-Za-z][0-9]", r"[A-Za-z0-9+/_-]{16}"],
+    "packed": [r"[a-z][A-Z]|[0-9][A-Za-z]|[A-Za-z][0-9]", r"(?:[A-Za-z0-9+/_-](?:\r?\n[\x20\t]*)?){16}"],
 }
 LAYER_BYTES = 64 << 20
 SPANS = "array<struct<kind:string,start:int,end:int,layer:int>>"
@@ -64,31 +74,47 @@ class Layer:
         return min(x for x, _ in self.spans[start:end]), max(x for _, x in self.spans[start:end])
 
 
-def inflate(content: bytes, limit: int) -> bytes | None:
-    """Content without its gzip or zlib layer; as it is if it has none; ``None`` if larger than ``limit``."""
-    if content[:2] != b"\x1f\x8b" and not (content[:1] == b"\x78" and len(content) > 2 and int.from_bytes(content[:2], "big") % 31 == 0):
-        return content
-    unpacker = zlib.decompressobj(47)
-    try:
-        opened = unpacker.decompress(content, limit)
-    except zlib.error:
-        return content
-    return None if unpacker.unconsumed_tail else opened
+def is_zipped(content: bytes) -> bool:
+    """Whether content begins as gzip or zlib does."""
+    return content[:2] == b"\x1f\x8b" or (content[:1] == b"\x78" and len(content) > 2 and int.from_bytes(content[:2], "big") % 31 == 0)
 
 
-def readable(content: bytes) -> str | None:
-    try:
-        text = content.decode()
-    except UnicodeDecodeError:
-        return None
-    return None if re.search(r"[\x00-\x08\x0E-\x1F\x7F]", text) else text
+def inflate(blocks: Iterable[bytes], limit: int) -> tuple[bytes | None, int, bool]:
+    """What a gzip or zlib stream holds, as far as it can be read, how many bytes it takes, and whether it is whole.
+
+    ``None`` if it holds more than ``limit``.
+    """
+    unpacker, opened, taken = zlib.decompressobj(47), bytearray(), 0
+    blocks, single = iter(blocks), []
+    while block := single.pop() if single else next(blocks, b""):
+        before = unpacker.copy()
+        try:
+            opened += unpacker.decompress(block, limit + 1 - len(opened))
+        except zlib.error:
+            if len(block) == 1:
+                break
+            unpacker, single = before, [block[i:i + 1] for i in reversed(range(len(block)))]  # what precedes the fault counts
+            continue
+        taken += len(block) - len(unpacker.unused_data)
+        if len(opened) > limit:
+            return None, taken, False
+        if unpacker.eof:
+            break
+    return bytes(opened), taken, unpacker.eof
 
 
-def unescape(layer: Layer, limit: int) -> Iterator[Layer | tuple[str | None, int, int]]:
-    """The layer with every URL and Unicode escape replaced, and compressed content found in URL escapes.
+def readable(content: bytes) -> int:
+    """How many of the first bytes are text."""
+    try:
+        content.decode()
+    except UnicodeDecodeError as error:
+        content = content[:error.start]
+    control = CONTROL.search(content)
+    return control.start() if control else len(content)
 
-    Content comes with its span; ``None`` stands for content larger than ``limit``.
-    """
+
+def unescape(layer: Layer) -> Layer | None:
+    """The layer with every URL and Unicode escape replaced; ``None`` if it has none."""
     pieces, spans, at = [], [], 0
     for match in ESCAPED.finditer(layer.text):
         start, end = match.span()
@@ -97,11 +123,6 @@ def unescape(layer: Layer, limit: int) -> Iterator[Layer | tuple[str | None, int
         at = end
         if match[1]:
             content = bytes.fromhex(match[1].replace("%", ""))
-            opened = inflate(content, limit)
-            if opened is None:
-                yield None, *layer.origin(start, end)
-            elif opened is not content and (text := readable(opened)):
-                yield text, *layer.origin(start, end)
             decoded, place = content.decode(errors="replace"), start
             for char in decoded:
                 width = 3 * (len(char.encode()) if char != "�" else 1)
@@ -112,27 +133,109 @@ def unescape(layer: Layer, limit: int) -> Iterator[Layer | tuple[str | None, int
             decoded = chr(code) if code < 0x110000 and not 0xD800 <= code < 0xE000 else "�"
             spans.append(layer.origin(start, end))
         pieces.append(decoded)
-    if at:
-        pieces.append(layer.text[at:])
-        spans += [layer.origin(i, i + 1) for i in range(at, len(layer.text))]
-        yield Layer("".join(pieces), spans, layer.depth + 1)
+    if not at:
+        return None
+    pieces.append(layer.text[at:])
+    spans += [layer.origin(i, i + 1) for i in range(at, len(layer.text))]
+    return Layer("".join(pieces), spans, layer.depth + 1)
+
+
+def url_blocks(text: str, at: int, space: str) -> Iterator[bytes]:
+    """The bytes that URL escapes and the plain characters between them stand for; a plus is ``space``."""
+    while match := URL_BYTES.match(text, at):
+        at = match.end()
+        yield unquote_to_bytes(match[0].replace("+", space))
+
+
+def unzip_escaped(text: str, limit: int) -> Iterator[tuple[str | None, int, int]]:
+    """What compressed bytes in URL escapes hold, with their spans; ``None`` if larger than ``limit``."""
+    at = 0
+    while match := ZIPPED.search(text, at):
+        at = match.start()
+        forms = [inflate(url_blocks(text, at, space), limit) for space in "+ "]  # web forms write a space as a plus
+        opened, taken, _ = max(forms, key=lambda x: (x[2], x[0] is None, x[1]))
+        size = 0 if opened is None else readable(opened)
+        if opened is None:
+            taken = sum(map(len, url_blocks(text, at, "+")))
+        elif not size:
+            at += 1
+            continue
+        for _ in range(taken):
+            at += 3 if text[at] == "%" else 1
+        yield None if opened is None else opened[:size].decode(errors="ignore"), match.start(), at
 
 
-def unpack(layer: Layer, limit: int) -> Iterator[tuple[str | None, int, int]]:
-    """What the layer's base64 runs hold, decompressed if need be, with their spans; ``None`` if larger than ``limit``."""
-    for match in PACKED.finditer(layer.text):
-        run = match[0].rstrip("=").translate(str.maketrans("-_", "+/"))
-        if len(run) % 4 == 1:
-            continue
-        try:
-            content = base64.b64decode(run + "=" * (-len(run) % 4))
-        except binascii.Error:
+def decode(run: str) -> bytes:
+    """Bytes of base64 without its padding; a single character left over is not read."""
+    return base64.b64decode(run[:len(run) - (len(run) % 4 == 1)] + "==")
+
+
+def assigns(line: str) -> bool:
+    """Whether a short base64 line holds an assignment of its own."""
+    content = decode(line) if LEAST_RUN <= len(line) < WRAPPED else b""
+    return bool(content) and readable(content) == len(content) and any(kind == "assign" for kind, _, _ in find_plain(content.decode()))
+
+
+def open_run(run: str, start: int, ends: list[int], fits: Callable[[int, int], bool], limit: int) -> tuple[str | None, int]:
+    """The text that base64 from ``start`` on holds, decompressed if need be, and where it ends.
+
+    Text goes to the last of ``ends`` up to which all is readable. ``None`` if larger than ``limit``.
+    """
+    size = 64
+    while (good := readable(content := decode(run[start:start + size]))) >= len(content) - 3 and start + size < len(run):
+        size *= 4
+    last = bisect_right(ends, start + (4 * good + 3) // 3) - 1
+    while last >= 0 and ends[last] - start >= LEAST_RUN:
+        if fits(start, ends[last]):
+            return content[:(ends[last] - start) * 3 // 4].decode(errors="ignore"), ends[last]
+        last -= 1
+    if not is_zipped(content):
+        return "", start
+    opened, taken, whole = inflate((decode(run[i:i + 4096]) for i in range(start, len(run), 4096)), limit)
+    if opened is None:
+        return None, len(run)
+    end = min(start + (4 * taken + 2) // 3, len(run))
+    if not whole:
+        end = max(ends[bisect_right(ends, end) - 1] if ends[0] <= end else end, start + 1)
+    return opened[:readable(opened)].decode(errors="ignore"), end
+
+
+def unpack(text: str, limit: int) -> Iterator[tuple[str | None, int, int]]:
+    """What base64 runs hold, decompressed if need be, with their spans; ``None`` if larger than ``limit``.
+
+    Content may begin with the run, a line, or after a sign that also joins words and paths.
+    """
+    for match in PACKED.finditer(text):
+        if match.end() - match.start() < LEAST_RUN:
             continue
-        opened = inflate(content, limit)
-        if opened is None:
-            yield None, *layer.origin(*match.span())
-        elif text := readable(opened):
-            yield text, *layer.origin(*match.span())
+        lines = match[0].rstrip("=").split()
+        run, breaks = "".join(lines), [0, *accumulate(map(len, lines))]
+        padding = len(match[0]) - len(match[0].rstrip("="))
+        places = range(*match.span()) if len(lines) == 1 else [i for i in range(*match.span()) if not text[i].isspace()]
+        joints = [x.start() for x in JOINT.finditer(run)]
+        ends = sorted({*breaks[1:], *joints})
+        run = run.translate(STANDARD)
+
+        def fits(start: int, end: int) -> bool:
+            """Whether the last line belongs to the ones before: encoders pad what they wrap, or wrap at a usual width."""
+            line = bisect_left(breaks, end) - 1
+            return (breaks[line] <= start or (end - start + padding * (end == len(run))) % 4 == 0
+                    or breaks[line] - breaks[line - 1] >= WRAPPED)
+
+        begin = reached = 0
+        for start in sorted({*breaks[:-1], *(x + 1 for x in joints)}):
+            if len(run) - start < LEAST_RUN:
+                break
+            if start < reached and (start - begin) % 4 == 0:
+                continue  # part of what was opened
+            line = bisect_right(breaks, start)
+            if line + 1 < len(breaks) and assigns(run[start:breaks[line]]) and assigns(run[breaks[line]:breaks[line + 1]]):
+                content, end = decode(run[start:breaks[line]]).decode(), breaks[line]  # a list of values, not one wrapped
+            else:
+                content, end = open_run(run, start, ends, fits, limit)
+            if content is None or content:
+                begin, reached = start, end
+                yield content, places[start], match.end() if end == len(run) else places[end - 1] + 1
 
 
 def read_forms(text: str, layer_bytes: int) -> tuple[dict[tuple[str, int, int], int], list[tuple[str, int, int, int]]]:
@@ -144,15 +247,12 @@ def read_forms(text: str, layer_bytes: int) -> tuple[dict[tuple[str, int, int],
     while layer:
         for kind, start, end in find_plain(layer.text):
             found.setdefault((kind, *layer.origin(start, end)), layer.depth)
-        plain = None
-        for new in (*unescape(layer, layer_bytes), *unpack(layer, layer_bytes)):
-            if isinstance(new, Layer):
-                plain = new
-            elif new[0] is None:
-                found.setdefault(("unread", *new[1:]), layer.depth + 1)
+        for inner, start, end in (*unzip_escaped(layer.text, layer_bytes), *unpack(layer.text, layer_bytes)):
+            if inner is None:
+                found.setdefault(("unread", *layer.origin(start, end)), layer.depth + 1)
             else:
-                held.append((*new, layer.depth + 1))
-        layer = plain
+                held.append((inner, *layer.origin(start, end), layer.depth + 1))
+        layer = unescape(layer)
     return found, held
 
 

@@ -6,7 +6,9 @@ import base64
 import gzip
 import os
 import re
+import zlib
 from collections import Counter
+from urllib.parse import quote, quote_plus
 
 import numpy as np
 import pytest
@@ -154,6 +156,22 @@ def test_every_copy_of_an_encoded_secret_is_found():
     assert len(found) == 4
 
 
+def test_secrets_in_usual_forms_of_encoding():
+    secret = "some words before it, token = abcdefgh12, and then some more é words to fill the lines"  # made up for the test
+    plain, zipped = base64.b64encode(secret.encode()).decode(), gzip.compress((secret + LONG).encode(), mtime=0)
+    packed = base64.b64encode(zipped).decode()
+    wrap = lambda text, width, end="\n": end.join(text[i:i + width] for i in range(0, len(text), width))
+    forms = [wrap(plain, 20), wrap(plain, 76, "\r\n"), wrap(plain, 30, "\n    "), wrap(packed, 76), wrap(packed.rstrip("="), 64), plain, packed,
+             quote(zipped), quote_plus(zipped), quote_plus(zlib.compress(secret.encode())), "".join(f"%{x:02x}" for x in zipped)]
+    for form in forms:
+        for before, after in (("", ""), ("see below\n", "\n\nend"), ("/cb/", " end"), ("backup-", " end"), ("my_file_", "\n"), ("a=1&b=", "&c=2")):
+            found = secret_scan.find_secrets(before + form + after)
+            assert ("assign", len(before), len(before + form), 1) in found, (before, form)
+            assert sum(x[0] == "assign" for x in found) == 1
+    values = [base64.b64encode(f"token = abcdefg{i}".encode()).decode() for i in range(100, 105)]  # one to a line
+    assert [x[1:3] for x in secret_scan.find_secrets("\n".join(values))] == [(25 * i, 25 * i + 24) for i in range(5)]
+
+
 def test_classifier_on_held_out_rows(spark):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     scored = quality_model.score_document_quality(spark, root)
