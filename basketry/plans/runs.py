@@ -134,7 +134,7 @@ def full_analysis_run(spark: SparkSession, data_dir: str, out: str | None = None
 
     Stages: entities, cleaning, forecasting, trends, churn, promotion,
     segmentation, seasonality, value, pricing and channels. Model searches
-    use compact grids here; the stand-alone jobs carry the full ones.
+    use the same grids as the stand-alone jobs.
     """
     base = output_dir(spark, "full_analysis", out)
     stages = []
@@ -145,11 +145,9 @@ def full_analysis_run(spark: SparkSession, data_dir: str, out: str | None = None
 
     run("entities", ingest.split_retail_entities)
     run("cleaning", cleaning.clean_retail_data)
-    run("forecasting", forecasting.sales_forecast_run, forest_trees=(20,), forest_depths=(5, 10),
-        rounds=(20,), rates=(0.1,), boost_depths=(3,))
+    run("forecasting", forecasting.sales_forecast_run)
     run("trends", timeseries.sales_trends_run)
-    run("churn", churn.churn_prediction_run, forest_trees=(50,), forest_depths=(10,),
-        model_root=f"{base}/models/churn")
+    run("churn", churn.churn_prediction_run, model_root=f"{base}/models/churn")
     run("promotion", promotions.promotion_optimization_run)
     run("segmentation", segments.customer_segmentation_run)
     seasonality = trend_jobs.seasonality_summary(spark, data_dir)
