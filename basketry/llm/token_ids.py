@@ -126,7 +126,9 @@ def decode_ids(ids: str | Column, ranks: bytes, spark) -> Column:
     @F.arrow_udf("binary")
     def decode(column: pa.Array) -> pa.Array:
         encoding = load_encoding(shared.value)
-        return pa.array([encoding.decode_bytes(x.as_py() or []) for x in column], pa.binary())
+        column = column.fill_null([])
+        flat, ends = column.values.to_numpy(zero_copy_only=False), column.offsets.to_numpy()
+        return pa.array([encoding.decode_bytes(flat[a:b].tolist()) for a, b in zip(ends[:-1], ends[1:])], pa.binary())
 
     return decode(ids)
 
