@@ -12,6 +12,7 @@ Words repeat, so every Python worker keeps the ids of those it met last.
 
 from __future__ import annotations
 
+import gc
 import json
 import math
 import os
@@ -36,7 +37,7 @@ SETTLED = re.compile(r"[\x00-\x1B\x20-\xB1\xB4-\xB8\xBA\xBB\xBF-՗֐-ࢇ -⁤
 BREAK = re.compile(r"(?<=\S)\s")
 STRETCH_CHARS = 1 << 20
 KEPT_WORDS = 1 << 19
-WORDS_AT_ONCE = 1 << 20
+WORDS_AT_ONCE = 1 << 18
 KEPT_WORD_CHARS = 64
 KEPT_PAIRS = 1 << 20
 KEPT_MOVES = 1 << 20
@@ -187,7 +188,10 @@ class PrefixEncoder:
                 yield from map(self.split, stretches(part))
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of whole texts, one after another, and how many each text has."""
+        """The ids of whole texts, one after another, and how many each text has.
+
+        The search for cycles is put off meanwhile: nothing here makes any, and every search would walk all words.
+        """
         counts, ids = np.zeros(len(texts), np.int64), []
         words: list[str] = []
         rows: list[tuple[int, int]] = []
@@ -210,13 +214,19 @@ class PrefixEncoder:
             words.clear()
             rows.clear()
 
-        for row, text in enumerate(texts):
-            for part in self.words(text):
-                words.extend(part)
-                rows.append((row, len(part)))
-                if len(words) >= WORDS_AT_ONCE:
-                    look_up()
-        look_up()
+        searching = gc.isenabled()
+        gc.disable()
+        try:
+            for row, text in enumerate(texts):
+                for part in self.words(text):
+                    words.extend(part)
+                    rows.append((row, len(part)))
+                    if len(words) >= WORDS_AT_ONCE:
+                        look_up()
+            look_up()
+        finally:
+            if searching:
+                gc.enable()
         return np.concatenate(ids), counts
 
     def decode(self, ids: list[int]) -> str:
