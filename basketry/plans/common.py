@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from basketry.operators.lines import current_customers, dated_lines, distinct_lines
@@ -11,6 +15,7 @@ from basketry.session import new_run_dir
 from basketry.sources.tables import read_table
 
 SQL_DIR = Path(__file__).with_name("sql")
+T = TypeVar("T")
 AS_OF = "2021-12-31"
 
 
@@ -43,6 +48,12 @@ def output_dir(spark: SparkSession, job: str, given: str | None) -> str:
     return given.rstrip("/") if given else new_run_dir(spark, job)
 
 
+def side_by_side(jobs: Sequence[Callable[[], T]], workers: int) -> list[T]:
+    """Run independent jobs in threads that each carry their own copy of the session's properties."""
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        return [done.result() for done in [pool.submit(inheritable_thread_target(job)) for job in jobs]]
+
+
 def sql_text(name: str) -> str:
     """DuckDB SQL that states what the job ``name`` returns, over views named as the tables."""
     return (SQL_DIR / f"{name}.sql").read_text()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
@@ -11,17 +13,17 @@ from pyspark.sql import functions as F
 from basketry.operators import features as feat
 from basketry.operators import metrics
 from basketry.operators import models as mdl
-from basketry.operators import timeseries as ts
 from basketry.operators import trends
 from basketry.operators.cleaning import impute_knn
 from basketry.operators.customers import standardize
+from basketry.operators.forecasts import additive_forecast
 from basketry.operators.neighbors import smote
 from basketry.operators.splits import stratified_split, train_test_split
 from basketry.plans import (
-    channels, churn, cleaning, demand, forecasting, ingest, promotions, segments, stats,
+    channels, churn, cleaning, demand, forecasting, ingest, outlook, promotions, segments, stats,
     timeseries, trends as trend_jobs, value,
 )
-from basketry.plans.common import dated, output_dir
+from basketry.plans.common import dated, output_dir, side_by_side
 from basketry.sources.tables import write_report, write_table
 
 LINE_KEY = ["transaction_id", "line_number"]
@@ -112,7 +114,7 @@ def forecast_at(train: DataFrame, test: DataFrame) -> DataFrame:
     """
     history = train.select("ds", "sales").unionByName(
         test.select("ds", F.lit(None).cast("double").alias("sales")))
-    fitted = ts.additive_forecast(history, "ds", "sales", 0)
+    fitted = additive_forecast(history, "ds", "sales", 0)
     return fitted.select("ds", F.col("yhat").alias("prediction"))
 
 
@@ -133,29 +135,33 @@ def full_analysis_run(spark: SparkSession, data_dir: str, out: str | None = None
     """Load, split and clean the export, then run every analysis stage and write its results.
 
     Stages: entities, cleaning, forecasting, trends, churn, promotion,
-    segmentation, seasonality, value, pricing and channels. Model searches
-    use the same grids as the stand-alone jobs.
+    segmentation, seasonality, value, pricing, channels and regions. Model searches
+    use the same grids as the stand-alone jobs. The stages don't read each other's results, and the searches
+    leave most of the cluster idle between their many short jobs, so all run side by side.
     """
     base = output_dir(spark, "full_analysis", out)
-    stages = []
+    jobs = {
+        "churn": partial(churn.churn_prediction_run, model_root=f"{base}/models/churn"),
+        "forecasting": forecasting.sales_forecast_run,
+        "entities": ingest.split_retail_entities,
+        "cleaning": cleaning.clean_retail_data,
+        "trends": timeseries.sales_trends_run,
+        "promotion": promotions.promotion_optimization_run,
+        "segmentation": segments.customer_segmentation_run,
+        "value": value.clv_prediction_run,
+        "pricing": stats.price_sensitivity_run,
+        "channels": channels.channel_comparison_run,
+        "regions": outlook.segment_sales_trends,
+    }
+
+    def seasonality() -> tuple:
+        path = f"{base}/seasonality"
+        return _stage(spark, "seasonality", write_report(spark, trend_jobs.seasonality_summary(spark, data_dir), path), path)
+
+    def run(name: str) -> tuple:
+        return _stage(spark, name, jobs[name](spark, data_dir, out=f"{base}/{name}"), f"{base}/{name}")
 
-    def run(name, job, **kw):
-        path = f"{base}/{name}"
-        stages.append(_stage(spark, name, job(spark, data_dir, out=path, **kw), path))
-
-    run("entities", ingest.split_retail_entities)
-    run("cleaning", cleaning.clean_retail_data)
-    run("forecasting", forecasting.sales_forecast_run)
-    run("trends", timeseries.sales_trends_run)
-    run("churn", churn.churn_prediction_run, model_root=f"{base}/models/churn")
-    run("promotion", promotions.promotion_optimization_run)
-    run("segmentation", segments.customer_segmentation_run)
-    seasonality = trend_jobs.seasonality_summary(spark, data_dir)
-    write_table(seasonality, f"{base}/seasonality")
-    stages.append(_stage(spark, "seasonality", seasonality, f"{base}/seasonality"))
-    run("value", value.clv_prediction_run)
-    run("pricing", stats.price_sensitivity_run)
-    run("channels", channels.channel_comparison_run)
+    stages = side_by_side([*(partial(run, name) for name in jobs), seasonality], workers=4)
     return spark.createDataFrame(stages, "stage string, output string, row_count long")
 
 
