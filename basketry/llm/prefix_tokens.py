@@ -287,7 +287,8 @@ class PrefixTokenizer:
             found, counts = encoder.encode([x.as_py() or "" for x in texts])
             return pa.ListArray.from_arrays(np.cumsum([0, *counts]).astype(np.int32), found.astype(np.int32))
 
-        return ids(text)
+        # Spark would repeat a deterministic function for every use of its result.
+        return ids.asNondeterministic()(text)
 
     def decode(self, ids: str | Column) -> Column:
         """The text of token ids."""
