@@ -36,7 +36,7 @@ WORD = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\w\s]|_)+|\
 SETTLED = re.compile(r"[\x00-\x1B\x20-\xB1\xB4-\xB8\xBA\xBB\xBF-՗֐-ࢇ -⁤₠-⃀　-〆〈-〠ぁ-ㆎ一-鿿가-힣\U0001F300-\U0001F64F]*")
 BREAK = re.compile(r"(?<=\S)\s")
 STRETCH_CHARS = 1 << 20
-KEPT_WORDS = 1 << 19
+KEPT_WORDS = 1 << 18
 WORDS_AT_ONCE = 1 << 18
 KEPT_WORD_CHARS = 64
 KEPT_PAIRS = 1 << 20
@@ -53,6 +53,18 @@ def byte_characters() -> dict[str, int]:
     return {chr(byte): byte for byte in visible} | {chr(256 + i): byte for i, byte in enumerate(hidden)}
 
 
+def token_bytes(described: dict) -> list[bytes]:
+    """The bytes of every token of a tokenizer's description, by id."""
+    byte_of, vocabulary = byte_characters(), described["model"]["vocab"]
+    whole = {token["id"]: token["content"].encode() for token in described["added_tokens"]}
+    found = [b""] * (max([*vocabulary.values(), *whole]) + 1)
+    for token, number in vocabulary.items():
+        found[number] = bytes(byte_of[x] for x in token)
+    for number, token in whole.items():
+        found[number] = token
+    return found
+
+
 class SuffixAutomaton(dict):
     """Names the tokens that are suffixes of what was read.
 
@@ -122,20 +134,16 @@ class TokenPairs(dict):
 
 
 class PrefixEncoder:
-    """Encodes and decodes with one vocabulary; remembers the ids of the words that it met last."""
+    """Encodes with one vocabulary; remembers the ids of the words that it met last."""
 
     def __init__(self, content: bytes):
         described = json.loads(content)
         self.splitter = Tokenizer.from_str(content.decode()).pre_tokenizer
-        byte_of, vocabulary = byte_characters(), described["model"]["vocab"]
+        vocabulary, self.bytes_of = described["model"]["vocab"], token_bytes(described)
         self.whole = {token["content"]: token["id"] for token in described["added_tokens"]}
         self.added = re.compile(f"({'|'.join(map(re.escape, sorted(self.whole, key=len, reverse=True))) or '(?!)'})")
-        tokens = {bytes(byte_of[x] for x in token): number for token, number in vocabulary.items()}
-        self.bytes_of = [b""] * (max([*tokens.values(), *self.whole.values()]) + 1)
-        for token, number in [*tokens.items(), *((text.encode(), number) for text, number in self.whole.items())]:
-            self.bytes_of[number] = token
         self.width_of = [len(token) for token in self.bytes_of]
-        self.automaton = SuffixAutomaton(tokens)
+        self.automaton = SuffixAutomaton({self.bytes_of[number]: number for number in vocabulary.values()})
         merges = (merge if isinstance(merge, list) else merge.split(" ") for merge in described["model"]["merges"])
         self.apart = TokenPairs([(vocabulary[a], vocabulary[b], vocabulary[a + b]) for a, b in merges], len(self.bytes_of))
         self.known: dict[str, bytes] = {}
@@ -229,10 +237,6 @@ class PrefixEncoder:
                 gc.enable()
         return np.concatenate(ids), counts
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of ``ids``; bytes that are no characters become replacement characters."""
-        return b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "replace")
-
 
 def stretches(text: str, size: int = STRETCH_CHARS) -> Iterator[str]:
     """``text`` in parts of about ``size``, cut before white space that follows other characters: words end there."""
@@ -246,6 +250,16 @@ def stretches(text: str, size: int = STRETCH_CHARS) -> Iterator[str]:
     yield text[at:] if at else text
 
 
+def decode_ids(ids: list[int], bytes_of: list[bytes]) -> str:
+    """The text of ``ids``; bytes that are no characters become replacement characters."""
+    return b"".join(map(bytes_of.__getitem__, ids)).decode("utf-8", "replace")
+
+
+@lru_cache(maxsize=1)
+def load_token_bytes(content: bytes) -> list[bytes]:
+    return token_bytes(json.loads(content))
+
+
 @lru_cache(maxsize=1)
 def load_encoder(content: bytes) -> PrefixEncoder:
     return PrefixEncoder(content)
@@ -296,8 +310,8 @@ class PrefixTokenizer:
 
         @F.arrow_udf("string")
         def text(column: pa.Array) -> pa.Array:
-            encoder = load_encoder(content.value)
-            return pa.array([encoder.decode(np.frombuffer(x, "<u4").tolist()) for x in id_bytes(column)], pa.string())
+            bytes_of = load_token_bytes(content.value)
+            return pa.array([decode_ids(np.frombuffer(x, "<u4").tolist(), bytes_of) for x in id_bytes(column)], pa.string())
 
         return text(ids)
 

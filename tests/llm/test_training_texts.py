@@ -71,7 +71,7 @@ def test_decoding_ids_that_cut_characters(encoder, vocabulary):
     library, draw = Tokenizer.from_file(vocabulary), random.Random(3)
     for _ in range(200):
         ids = [draw.randrange(len(encoder.bytes_of)) if draw.random() < .5 else draw.randrange(256) for _ in range(12)]
-        assert encoder.decode(ids) == library.decode(ids, skip_special_tokens=False)
+        assert prefix_tokens.decode_ids(ids, encoder.bytes_of) == library.decode(ids, skip_special_tokens=False)
 
 
 def plain_infill(key: str, text: str) -> tuple:
