@@ -13,6 +13,7 @@ Words repeat, so every Python worker keeps the ids of those it met last.
 from __future__ import annotations
 
 import gc
+import hashlib
 import json
 import math
 import os
@@ -23,9 +24,9 @@ from struct import pack
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
 from tokenizers import Tokenizer
 
 from basketry.llm.texts import read_documents
@@ -255,11 +256,6 @@ def decode_ids(ids: list[int], bytes_of: list[bytes]) -> str:
     return b"".join(map(bytes_of.__getitem__, ids)).decode("utf-8", "replace")
 
 
-@lru_cache(maxsize=1)
-def load_token_bytes(content: bytes) -> list[bytes]:
-    return token_bytes(json.loads(content))
-
-
 @lru_cache(maxsize=1)
 def load_encoder(content: bytes) -> PrefixEncoder:
     return PrefixEncoder(content)
@@ -273,61 +269,39 @@ def read_vocabulary(spark, path: str) -> bytes:
     return bytes(spark.read.format("binaryFile").load(path).first()["content"])
 
 
-def id_bytes(ids: pa.Array) -> list[bytes]:
-    """The ids of every row as little-endian unsigned 32-bit integers."""
-    flat, ends = ids.values.to_numpy(zero_copy_only=False).astype("<u4"), ids.offsets.to_numpy()
-    return [flat[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:])]
-
-
-@F.arrow_udf(BinaryType())
-def little_endian(ids: pa.Array) -> pa.Array:
-    """Column: token ids as bytes, four to an id."""
-    return pa.array(id_bytes(ids), pa.binary())
-
+def encode_column(text: str | Column, content: Broadcast) -> Column:
+    """Column: ``ids`` of whole texts, their digest as little-endian unsigned 32-bit integers, and the text ``decoded``.
 
-class PrefixTokenizer:
-    """Columns that encode and decode with one vocabulary, sent to the executors once."""
-
-    def __init__(self, spark, path: str):
-        self.content = spark.sparkContext.broadcast(read_vocabulary(spark, path))
-
-    def encode(self, text: str | Column) -> Column:
-        """Token ids (array of int) of whole texts; null and empty texts have none."""
-        content = self.content
-
-        @F.arrow_udf("array<int>")
-        def ids(texts: pa.Array) -> pa.Array:
-            encoder = load_encoder(content.value)
-            found, counts = encoder.encode([x.as_py() or "" for x in texts])
-            return pa.ListArray.from_arrays(np.cumsum([0, *counts]).astype(np.int32), found.astype(np.int32))
-
-        # Spark would repeat a deterministic function for every use of its result.
-        return ids.asNondeterministic()(text)
-
-    def decode(self, ids: str | Column) -> Column:
-        """The text of token ids."""
-        content = self.content
+    All three come from one pass, so that no ids have to travel back to Python.
+    """
 
-        @F.arrow_udf("string")
-        def text(column: pa.Array) -> pa.Array:
-            bytes_of = load_token_bytes(content.value)
-            return pa.array([decode_ids(np.frombuffer(x, "<u4").tolist(), bytes_of) for x in id_bytes(column)], pa.string())
+    @F.arrow_udf("struct<ids: array<int>, ids_sha256: string, decoded: string>")
+    def convert(texts: pa.Array) -> pa.Array:
+        encoder = load_encoder(content.value)
+        ids, counts = encoder.encode([x.as_py() or "" for x in texts])
+        ends = np.cumsum([0, *counts])
+        rows = [ids[a:b] for a, b in zip(ends[:-1], ends[1:])]
+        digests = pa.array([hashlib.sha256(row.astype("<u4").tobytes()).hexdigest() for row in rows], pa.string())
+        decoded = pa.array([decode_ids(row.tolist(), encoder.bytes_of) for row in rows], pa.string())
+        lists = pa.ListArray.from_arrays(ends.astype(np.int32), ids.astype(np.int32))
+        return pa.StructArray.from_arrays([lists, digests, decoded], ["ids", "ids_sha256", "decoded"])
 
-        return text(ids)
+    # Spark would repeat a deterministic function for every use of its result.
+    return convert.asNondeterministic()(text)
 
 
 def encode_by_prefix(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """``doc_id``, ``ids`` and the text ``decoded`` from them, one row per row of ``docs``.
+    """``doc_id``, ``ids``, their digest and the text ``decoded`` from them, one row per row of ``docs``.
 
     Null texts count as empty; repeated rows are encoded alike; other columns are left out.
     """
-    tokenizer = PrefixTokenizer(docs.sparkSession, f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/{VOCABULARY_FILE}")
-    return (docs.select("doc_id", tokenizer.encode("text").alias("ids"))
-            .select("doc_id", "ids", tokenizer.decode("ids").alias("decoded")))
+    spark = docs.sparkSession
+    content = spark.sparkContext.broadcast(read_vocabulary(spark, f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/{VOCABULARY_FILE}"))
+    return docs.select("doc_id", encode_column("text", content).alias("_found")).select("doc_id", "_found.*")
 
 
 def prefix_token_digests(spark, data_dir: str) -> DataFrame:
     """Token counts and digests of the ids and of the decoded text of every document."""
     return encode_by_prefix(read_documents(spark, data_dir)).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(little_endian("ids"), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+        "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
