@@ -58,8 +58,8 @@ def prefix(depth: int, key: str = "key") -> Column:
     return F.shiftrightunsigned(key, 64 - depth) if depth else F.lit(0).cast("long")
 
 
-def with_repeated_key(rows: DataFrame, shared: DataFrame, most_bits: int = BITMAP_BITS) -> DataFrame:
-    """The ``rows`` whose key is in ``shared``, and about one in sixteen of the others.
+def mark_keys(rows: DataFrame, shared: DataFrame, most_bits: int = BITMAP_BITS) -> DataFrame:
+    """The ``rows`` with a column ``marked``: true where the key is in ``shared`` and for about one in sixteen others.
 
     Every shared key sets one bit, in pieces of 4 KB. No row moves for this.
     """
@@ -68,8 +68,32 @@ def with_repeated_key(rows: DataFrame, shared: DataFrame, most_bits: int = BITMA
     piece, inside = F.shiftright(place, 15), place.bitwiseAND(F.lit(32767))
     pieces = shared.groupBy(piece.alias("_piece")).agg(F.bitmap_construct_agg(inside).alias("_bits"))
     octet = F.conv(F.hex(F.substring("_bits", (F.shiftright(inside, 3) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
-    marked = rows.join(F.broadcast(pieces), piece == F.col("_piece"))
-    return marked.where(F.getbit(octet, inside.bitwiseAND(F.lit(7)).cast("int")) == 1).select(*rows.columns)
+    marked = F.coalesce(F.getbit(octet, inside.bitwiseAND(F.lit(7)).cast("int")) == 1, F.lit(False))
+    return rows.join(F.broadcast(pieces), piece == F.col("_piece"), "left").select(*rows.columns, marked.alias("marked"))
+
+
+def with_repeated_key(rows: DataFrame, shared: DataFrame, most_bits: int = BITMAP_BITS) -> DataFrame:
+    """The ``rows`` whose key is in ``shared``, and about one in sixteen of the others."""
+    return mark_keys(rows, shared, most_bits).where("marked").drop("marked")
+
+
+def keep_decided(docs: DataFrame, identity: dict[str, Column], decisions: DataFrame, path: str) -> DataFrame:
+    """The rows of ``docs`` that ``decisions`` keeps, with its columns.
+
+    ``identity`` computes from a row what ``decisions`` knows it by, beside its column ``kept``. Of
+    rows with the same identity at most one stays. Rows that a bitmap shows to be untouched don't move.
+    """
+    names = list(identity)
+    (decisions.groupBy(*names).agg(F.bool_or("kept").alias("stays"), F.count(F.lit(1)).alias("n")).where("n > 1 OR NOT stays")
+     .select(F.xxhash64(*names).alias("key"), "stays", *[F.col(n).alias(f"own_{n}") for n in names]).write.parquet(path))
+    touched = docs.sparkSession.read.parquet(path)
+    rows = docs.select(F.struct("*").alias("row"), *[c.alias(n) for n, c in identity.items()]).withColumn("key", F.xxhash64(*names))
+    marked, same = mark_keys(rows, touched), F.lit(True)
+    for name in names:
+        same &= F.col(name).eqNullSafe(F.col(f"own_{name}"))
+    some, listed = marked.where("marked").drop("key"), touched.drop("key")
+    return (marked.where("NOT marked").select("row").unionByName(some.join(listed, same, "left_anti").select("row"))
+            .unionByName(some.join(listed.where("stays"), same, "left_semi").dropDuplicates(names).select("row")).select("row.*"))
 
 
 def chain_copies(docs: DataFrame, shared: DataFrame, directory: DataFrame, path: str) -> DataFrame:
@@ -121,19 +145,15 @@ def find_exact_copies(docs: DataFrame, capacity: int = BUCKET_KEYS) -> DataFrame
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that stay, with its columns; one of each group of equal texts."""
-    path = f"{new_run_dir(docs.sparkSession, 'exact_copies')}/decisions"
-    find_exact_copies(docs).write.parquet(path)
-    decisions = docs.sparkSession.read.parquet(path)
-    dropped = decisions.groupBy("doc_id").agg(F.count_if("kept").alias("_kept"), F.count(F.lit(1)).alias("_all")).where("_kept < _all")
-    whole = docs.join(dropped.select(F.col("doc_id").alias("_id")), docs["doc_id"].eqNullSafe(F.col("_id")), "left_anti")
-    # An id that repeats can stay in one row and go in another; only such rows are matched by content.
-    partly = dropped.where("_kept > 0").select(F.col("doc_id").alias("_partly"))
-    winners = (decisions.where("kept").join(partly, F.col("doc_id").eqNullSafe(F.col("_partly")), "left_semi")
-               .select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_sha"), F.col("n_chars").alias("_chars")))
-    twins = docs.withColumns({"_digest": F.sha2(normalised(), 256), "_length": F.char_length(F.coalesce("text", F.lit("")))})
-    same = docs["doc_id"].eqNullSafe(F.col("_id")) & (F.col("_digest") == F.col("_sha")) & (F.col("_length") == F.col("_chars"))
-    return whole.unionByName(twins.join(winners, same, "left_semi").dropDuplicates(["doc_id", "_digest"]).select(*docs.columns))
+    """The rows of ``docs`` that stay, with its columns; one of each group of equal texts.
+
+    Null, empty and blank texts are equal, so one of them stays.
+    """
+    path = new_run_dir(docs.sparkSession, "exact_copies")
+    find_exact_copies(docs).write.parquet(f"{path}/decisions")
+    identity = {"doc_id": F.col("doc_id"), "text_sha256": F.sha2(normalised(), 256),
+                "n_chars": F.char_length(F.coalesce("text", F.lit(""))).cast("long")}
+    return keep_decided(docs, identity, docs.sparkSession.read.parquet(f"{path}/decisions"), f"{path}/touched")
 
 
 def exact_copy_groups(spark, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from math import log
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.llm.texts import read_documents
@@ -58,32 +58,45 @@ def source_repeats(shares: dict[str, float], weights: dict[str, float]) -> dict[
     return {s: weights[s] / shares[s] / least for s in weights}
 
 
-def plan_passes(words: DataFrame, repeats: DataFrame, blocks: int, seed: int) -> DataFrame:
-    """One row per row of ``words`` and pass that reads it: pass, block and the place in the mix.
+def block_of(key: Column, blocks: int, seed: int) -> Column:
+    return F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(blocks)).cast("int")
 
-    ``words`` has source, doc_id, n_words and key. Documents fall into blocks by a hash; a
-    partial pass takes whole blocks while they fit and then single documents of one more block.
-    """
-    block = F.pmod(F.xxhash64("key", F.lit(seed)), F.lit(blocks)).cast("int")
-    rows = words.withColumn("block", block)
-    sizes = rows.groupBy("source", "block").agg(F.sum("n_words").alias("_block_words")).join(repeats, "source")
-    ordered = Window.partitionBy("source").orderBy(F.xxhash64("block", F.lit(seed)), "block")
+
+def place_in_mix(seed: int) -> Column:
+    """Where a block of a source's pass stands in the mix, from 0 to 1."""
+    return F.pmod(F.xxhash64("source", "pass", "block", F.lit(seed)), F.lit(1 << 30)) / F.lit(float(1 << 30))
+
+
+def block_budgets(words: DataFrame, repeats: DataFrame) -> DataFrame:
+    """Per source and block: full passes, the block's words and what the partial pass has left for it."""
+    sizes = words.groupBy("source", "block").agg(F.sum("n_words").alias("_block_words")).join(repeats, "source")
+    ordered = Window.partitionBy("source").orderBy(F.xxhash64("block"), "block")
     upto = F.sum("_block_words").over(ordered.rowsBetween(Window.unboundedPreceding, 0))
     sizes = sizes.withColumns({"_upto": upto, "_total": F.sum("_block_words").over(Window.partitionBy("source"))})
     budget = (F.col("repeats") - F.floor("repeats")) * F.col("_total")
-    sizes = sizes.select("source", "block", F.floor("repeats").cast("int").alias("_full"),
-                         (budget - (F.col("_upto") - F.col("_block_words"))).alias("_left"), "_block_words")
-    placed = rows.join(sizes, ["source", "block"])
+    return sizes.select("source", "block", F.floor("repeats").cast("int").alias("_full"),
+                        (budget - (F.col("_upto") - F.col("_block_words"))).alias("_left"), "_block_words")
+
+
+def within_budget(rows: DataFrame, seed: int) -> DataFrame:
+    """Of the blocks that the partial pass can't hold whole, the documents that it still takes."""
+    inside = Window.partitionBy("source", "block").orderBy(F.xxhash64("key", "doc_id", F.lit(seed)), "key", "doc_id")
+    return (rows.where((F.col("_left") > 0) & (F.col("_left") < F.col("_block_words")))
+            .withColumn("_run", F.sum("n_words").over(inside.rowsBetween(Window.unboundedPreceding, 0)))
+            .where(F.col("_run") <= F.col("_left")).drop("_run"))
+
+
+def plan_passes(words: DataFrame, budgets: DataFrame, seed: int) -> DataFrame:
+    """One row per row of ``words`` and pass that reads it: pass, block and the place in the mix.
+
+    ``words`` has source, doc_id, n_words, key and block. A partial pass takes whole blocks
+    while they fit and then single documents of one more block.
+    """
+    placed = words.join(budgets, ["source", "block"])
     full = placed.withColumn("pass", F.explode(F.sequence(F.lit(1), "_full")))
     more = placed.withColumn("pass", F.col("_full") + 1)
-    whole = more.where(F.col("_left") >= F.col("_block_words"))
-    inside = Window.partitionBy("source", "block").orderBy(F.xxhash64("key", "doc_id", F.lit(seed)), "key", "doc_id")
-    cut = (more.where((F.col("_left") > 0) & (F.col("_left") < F.col("_block_words")))
-           .withColumn("_run", F.sum("n_words").over(inside.rowsBetween(Window.unboundedPreceding, 0)))
-           .where(F.col("_run") <= F.col("_left")).drop("_run"))
-    out = full.unionByName(whole).unionByName(cut)
-    place = F.pmod(F.xxhash64("source", "pass", "block", F.lit(seed)), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    return out.withColumn("mix_order", place).drop("_full", "_left", "_block_words")
+    out = full.unionByName(more.where(F.col("_left") >= F.col("_block_words"))).unionByName(within_budget(more, seed))
+    return out.withColumn("mix_order", place_in_mix(seed)).drop("_full", "_left", "_block_words")
 
 
 def count_words(text: str = "text"):
@@ -92,6 +105,22 @@ def count_words(text: str = "text"):
     return (F.octet_length(content) - F.octet_length(F.replace(content, F.lit(" "), F.lit(""))) + 1).cast("long")
 
 
+def plan_mix(docs: DataFrame, path: str, max_repeats: float, entropy: float | None, blocks: int,
+             seed: int) -> tuple[DataFrame, DataFrame, dict[str, float]]:
+    """Written below ``path``: the words of every row of ``docs`` and the budgets of all blocks; and the sources' weights."""
+    spark = docs.sparkSession
+    (docs.select("doc_id", source_name().alias("source"), count_words().alias("n_words"), row_key().alias("key"))
+     .withColumn("block", block_of(F.col("key"), blocks, seed)).write.parquet(f"{path}/words"))
+    words = spark.read.parquet(f"{path}/words")
+    # One row per source: a name of the corpus's catalogue, not of a document.
+    totals = {r.source: r.n for r in words.groupBy("source").agg(F.sum("n_words").alias("n")).collect()}
+    shares = {s: n / sum(totals.values()) for s, n in totals.items()}
+    weights = mixing_weights(shares, max_repeats, entropy)
+    repeats = spark.createDataFrame([(s, r + 1e-9) for s, r in source_repeats(shares, weights).items()], "source string, repeats double")
+    block_budgets(words, repeats).write.parquet(f"{path}/budgets")
+    return words, spark.read.parquet(f"{path}/budgets"), weights
+
+
 def mix_sources(docs: DataFrame, max_repeats: float = 2.0, entropy: float | None = None,
                 blocks: int = BLOCKS, seed: int = 17) -> DataFrame:
     """The mix as rows of doc_id, source, n_words, pass, block, mix_order, weight and key.
@@ -99,35 +128,39 @@ def mix_sources(docs: DataFrame, max_repeats: float = 2.0, entropy: float | None
     Every row of ``docs`` is read at least once; a null source counts as its own.
     Reading in ``mix_order`` interleaves the sources' blocks. ``key`` is a hash of id and text.
     """
-    spark = docs.sparkSession
-    path = f"{new_run_dir(spark, 'source_mixing')}/words"
-    docs.select("doc_id", F.coalesce("source", F.lit("")).alias("source"), count_words().alias("n_words"),
-                row_key().alias("key")).write.parquet(path)
-    words = spark.read.parquet(path)
-    # One row per source: a name of the corpus's catalogue, not of a document.
-    totals = {r.source: r.n for r in words.groupBy("source").agg(F.sum("n_words").alias("n")).collect()}
-    shares = {s: n / sum(totals.values()) for s, n in totals.items()}
-    weights = mixing_weights(shares, max_repeats, entropy)
-    reads = source_repeats(shares, weights)
-    table = spark.createDataFrame([(s, float(weights[s]), float(reads[s]) + 1e-9) for s in reads],
-                                  "source string, weight double, repeats double")
-    return plan_passes(words, table.drop("weight"), blocks, seed).join(table.drop("repeats"), "source").drop("repeats")
+    words, budgets, weights = plan_mix(docs, new_run_dir(docs.sparkSession, "source_mixing"), max_repeats, entropy, blocks, seed)
+    table = docs.sparkSession.createDataFrame(list(weights.items()), "source string, weight double")
+    return plan_passes(words, budgets, seed).join(table, "source")
+
 
+def source_name() -> Column:
+    return F.coalesce("source", F.lit(""))
 
-def row_key():
+
+def row_key() -> Column:
     return F.xxhash64(F.coalesce("doc_id", F.lit(-1)), F.coalesce("text", F.lit("")))
 
 
-def resample_documents(docs: DataFrame, max_repeats: float = 2.0) -> DataFrame:
-    """The rows of ``docs`` as often as the mix reads them, with its columns."""
-    path = f"{new_run_dir(docs.sparkSession, 'source_mixing')}/reads"
-    # Rows alike in id and text share a key: their reads are shared out evenly, rounded up.
-    (mix_sources(docs, max_repeats).groupBy("key").agg(F.count(F.lit(1)).alias("_reads"), F.count_if(F.col("pass") == 1).alias("_rows"))
-     .select(F.col("key").alias("_key"), F.ceil(F.col("_reads") / F.col("_rows")).cast("int").alias("_times"))
-     .where("_times > 1").write.parquet(path))
-    again = docs.sparkSession.read.parquet(path)
-    return (docs.withColumn("_row", row_key()).join(again, F.col("_row") == F.col("_key"), "left")
-            .withColumn("_read", F.explode(F.sequence(F.lit(1), F.coalesce("_times", F.lit(1))))).select(*docs.columns))
+def resample_documents(docs: DataFrame, max_repeats: float = 2.0, blocks: int = BLOCKS, seed: int = 17) -> DataFrame:
+    """The rows of ``docs`` as often as the mix reads them and in its order, with its columns.
+
+    Null and empty texts count as one word, a null source as a source of its own. Rows alike in
+    id and text are read equally often.
+    """
+    path = new_run_dir(docs.sparkSession, "source_mixing")
+    words, budgets, _ = plan_mix(docs, path, max_repeats, None, blocks, seed)
+    # Budgets say how often a block is read. Only in each source's one divided block do documents differ.
+    within_budget(words.join(budgets, ["source", "block"]), seed).select("key").distinct().write.parquet(f"{path}/divided")
+    divided = docs.sparkSession.read.parquet(f"{path}/divided")
+    rows = docs.select(F.struct("*").alias("row"), source_name().alias("source"), row_key().alias("key"))
+    rows = rows.withColumn("block", block_of(F.col("key"), blocks, seed)).join(budgets, ["source", "block"])
+    cut = (F.col("_left") > 0) & (F.col("_left") < F.col("_block_words"))
+    times = F.col("_full") + (F.col("_left") >= F.col("_block_words")).cast("int")
+    some = rows.where(cut).join(divided.withColumn("_again", F.lit(1)), "key", "left")
+    reads = (rows.where(~cut).withColumn("_times", times)
+             .unionByName(some.withColumn("_times", F.col("_full") + F.coalesce("_again", F.lit(0))).drop("_again")))
+    return (reads.withColumn("pass", F.explode(F.sequence(F.lit(1), "_times"))).withColumn("_place", place_in_mix(seed))
+            .select("row", "_place", "key").repartitionByRange("_place", "key").sortWithinPartitions("_place", "key").select("row.*"))
 
 
 def mix_documents(spark, data_dir: str) -> DataFrame:

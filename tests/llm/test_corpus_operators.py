@@ -114,7 +114,9 @@ def test_signature_tree_finds_every_link(similar):
     sets = [np.unique(rng.integers(0, 2**63, 5 + i % 40, dtype=np.uint64)) for i in range(150)]
     for i in range(150):  # copies that differ in up to seven shingles
         sets.append(np.unique(np.concatenate([sets[i][i % 4:], rng.integers(0, 2**63, i % 5, dtype=np.uint64)])))
-    labels, group = near_copies.SignatureTree(sets, similar).join(), list(range(len(sets)))
+    sizes = np.array([len(s) for s in sets])
+    bits = near_copies.shingle_bitmaps(np.concatenate(sets), np.concatenate([[0], np.cumsum(sizes)]))
+    labels, group = near_copies.SignatureTree(bits, sizes, similar, sets).join(), list(range(len(sets)))
     plain = [set(s.tolist()) for s in sets]
     for a in range(len(sets)):
         for b in range(a):
@@ -123,6 +125,36 @@ def test_signature_tree_finds_every_link(similar):
     assert len(set(zip(labels.tolist(), group))) == len(set(group)) == len(set(labels.tolist())) < len(sets)
 
 
+@pytest.mark.parametrize("shingle, similar, cell", [(3, 90, 4096), (5, 80, 4096), (3, 90, 3)])
+def test_near_copies_equal_those_of_comparing_every_pair(spark, shingle, similar, cell):
+    rng, texts = np.random.default_rng(shingle + cell), []
+    shared = [f"s{k}" for k in range(60)]  # a passage that many unrelated texts have
+    for i in range(40):
+        words = [f"t{i}n{k}" for k in range(rng.integers(2, 120))] + shared[:60 * (i % 3 > 0)]
+        for _ in range(rng.integers(1, 5)):
+            texts.append(" ".join(words))
+            words = [w if rng.random() > 0.012 else w + "X" for w in words][rng.integers(0, 3):]
+    plain = [t.lower().split() for t in texts]
+    sets = [{tuple(w[i:i + shingle]) for i in range(max(1, len(w) - shingle + 1))} if w else set() for w in plain]
+    group = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if sets[a] and 100 * len(sets[a] & sets[b]) >= similar * len(sets[a] | sets[b]):
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = near_copies.find_links(docs, new_run_dir(spark, "test"), shingle, similar, cell).collect()
+    assert {r.doc_id: (r.component_id, r.n_shingles) for r in rows} == {i: (g, len(sets[i])) for i, g in enumerate(group)}
+    assert len(set(group)) < len(texts)
+
+
+def test_rows_with_columns_named_like_helpers(docs):
+    named = docs.withColumns({name: F.lit(1) for name in ("_id", "row", "marked", "digest", "n", "stays", "_key", "_times", "block")})
+    for job, left in ((exact_copies.drop_exact_copies, 7), (near_copies.drop_near_copies, 7), (source_mixing.resample_documents, None)):
+        rows = job(named)
+        assert rows.columns == named.columns and (left is None or rows.count() == left) and not rows.isEmpty()
+
+
 def test_shards_are_even_and_gapless(docs):
     rows = balanced_shards.shard_by_metadata(docs, 3).collect()
     for shard in range(3):
