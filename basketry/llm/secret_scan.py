@@ -31,7 +31,8 @@ KINDS = ("assign", "access", "hex", "unread")
 ASSIGN = re.compile(r"""((?ai:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
-ESCAPED = re.compile(r"((?:%[0-9A-Fa-f]{2})+)|\\u([0-9A-Fa-f]{4})|\\u\{([0-9A-Fa-f]{1,6})\}|\\x([0-9A-Fa-f]{2})")
+# A percent sign that was escaped again and again opens in one step, however often.
+ESCAPED = re.compile(r"(%(?:25){2,})|((?:%[0-9A-Fa-f]{2})+)|\\u([0-9A-Fa-f]{4})|\\u\{([0-9A-Fa-f]{1,6})\}|\\x([0-9A-Fa-f]{2})")
 CONTROL = re.compile(rb"[\x00-\x08\x0E-\x1F\x7F]")
 # Base64 may be wrapped over lines, and stand in a path or behind a joined word.
 PACKED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]+(?:\r?\n[\x20\t]*[A-Za-z0-9+/_-]+)*={0,2}")
@@ -122,14 +123,17 @@ def unescape(layer: Layer) -> Layer | None:
         spans += [layer.origin(i, i + 1) for i in range(at, start)]
         at = end
         if match[1]:
-            content = bytes.fromhex(match[1].replace("%", ""))
+            decoded = "%"
+            spans.append(layer.origin(start, end))
+        elif match[2]:
+            content = bytes.fromhex(match[2].replace("%", ""))
             decoded, place = content.decode(errors="replace"), start
             for char in decoded:
                 width = 3 * (len(char.encode()) if char != "�" else 1)
                 spans.append(layer.origin(place, max(place + 1, min(place + width, end))) if place < end else layer.origin(end - 1, end))
                 place += width
         else:
-            code = int(match[2] or match[3] or match[4], 16)
+            code = int(match[3] or match[4] or match[5], 16)
             decoded = chr(code) if code < 0x110000 and not 0xD800 <= code < 0xE000 else "�"
             spans.append(layer.origin(start, end))
         pieces.append(decoded)

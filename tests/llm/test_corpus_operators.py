@@ -178,6 +178,13 @@ def test_secrets_in_nested_layers():
     assert secret_scan.find_secrets("") == []
 
 
+@pytest.mark.parametrize("times", [1, 2, 3, 30000])
+def test_secrets_behind_signs_escaped_many_times(times):
+    text = f"see %41%{'25' * times}70assword%3Dabcdefgh end"  # made up for the test
+    found = [x for x in secret_scan.find_secrets(text) if x[0] == "assign"]
+    assert [text[start:end] for _, start, end, _ in found] == [f"%{'25' * times}70assword%3Dabcdefgh"]
+
+
 def test_every_copy_of_an_encoded_secret_is_found():
     secret = base64.b64encode(b"token = abcdefgh12").decode()  # made up for the test
     outer = base64.b64encode(f"first {secret}".encode()).decode()
