@@ -37,7 +37,7 @@ WORD = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\w\s]|_)+|\
 SETTLED = re.compile(r"[\x00-\x1B\x20-\xB1\xB4-\xB8\xBA\xBB\xBF-՗֐-ࢇ -⁤₠-⃀　-〆〈-〠ぁ-ㆎ一-鿿가-힣\U0001F300-\U0001F64F]*")
 BREAK = re.compile(r"(?<=\S)\s")
 STRETCH_CHARS = 1 << 20
-KEPT_WORDS = 1 << 18
+KEPT_WORDS = 1 << 20
 WORDS_AT_ONCE = 1 << 18
 KEPT_WORD_CHARS = 64
 KEPT_PAIRS = 1 << 20
