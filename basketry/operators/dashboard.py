@@ -11,29 +11,39 @@ from pyspark.sql import functions as F
 from basketry.functions.columns import sum_or_zero
 
 
-def with_subtotals(dimensions: Sequence[str]) -> Column:
-    """Rows of the combinations a row counts in; a dimension without a value stands for all its values."""
-    return F.inline(F.array(*[
-        F.struct(*[(F.col(name) if kept else F.lit(None)).alias(name) for name, kept in zip(dimensions, choice)])
-        for choice in product((True, False), repeat=len(dimensions))]))
+def with_subtotals(row: Column, dimensions: Sequence[str]) -> Column:
+    """All combinations that ``row`` counts in; a dimension without a value stands for all its values."""
+    return F.array(*[
+        F.struct(*[(row[name] if kept else F.lit(None)).alias(name) for name, kept in zip(dimensions, choice)])
+        for choice in product((True, False), repeat=len(dimensions))])
+
+
+def distinct_by_combination(lines: DataFrame, key: str, dimensions: Sequence[str], out: str) -> DataFrame:
+    """How many different ``key`` values every combination has.
+
+    Each key is reduced to the set of places where it occurs before it is shuffled, so one with very many lines weighs no
+    more than the dimensions have combinations. Its subtotals are then formed and counted once within its task.
+    """
+    places = (lines.groupBy(key).agg(F.collect_set(F.struct(*dimensions)).alias("_places"))
+              .select(key, F.explode("_places").alias("_place")))
+    return (places.select(key, F.inline(with_subtotals(F.col("_place"), dimensions))).distinct()
+            .groupBy(*dimensions).agg(F.count(F.lit(1)).alias(out)))
 
 
 def sales_cube(lines: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     """Sales, units, transactions and customers of every combination of ``dimensions``, which may not be null.
 
-    ``lines`` are distinct, with ``sales``. Distinct transactions and customers don't add up, so each is first brought to one
-    row per combination within the task that holds all its lines; only sums of those rows are shuffled afterwards.
-    A customer with very many lines is reduced to the combinations they occur in before they meet in one task.
+    ``lines`` are distinct, with ``sales``. Sums are formed per combination of values first and then added up;
+    distinct transactions and customers don't add up and are counted on their own.
     """
     dimensions = list(dimensions)
-    baskets = (lines.repartition("transaction_id")
-               .select("transaction_id", "sales", "quantity", with_subtotals(dimensions))
-               .groupBy("transaction_id", *dimensions).agg(F.sum("sales").alias("sales"), F.sum("quantity").alias("units"))
-               .select(*dimensions, "sales", "units", F.lit(1).alias("transactions"), F.lit(0).alias("customers")))
-    buyers = (lines.select("customer_id", *dimensions).distinct().repartition("customer_id")
-              .select("customer_id", with_subtotals(dimensions)).distinct()
-              .select(*dimensions, F.lit(None).cast("double").alias("sales"), F.lit(None).cast("long").alias("units"),
-                      F.lit(0).alias("transactions"), F.lit(1).alias("customers")))
-    return baskets.unionByName(buyers).groupBy(*dimensions).agg(
+    sums = (lines.groupBy(*dimensions).agg(F.sum("sales").alias("sales"), F.sum("quantity").alias("units"))
+            .select("sales", "units", F.inline(with_subtotals(F.struct(*dimensions), dimensions))))
+    parts = [sums, distinct_by_combination(lines, "transaction_id", dimensions, "transactions"),
+             distinct_by_combination(lines, "customer_id", dimensions, "customers")]
+    together = parts[0]
+    for part in parts[1:]:
+        together = together.unionByName(part, allowMissingColumns=True)
+    return together.groupBy(*dimensions).agg(
         sum_or_zero("sales").alias("sales"), F.coalesce(F.sum("units"), F.lit(0)).cast("long").alias("units"),
         F.sum("transactions").alias("transactions"), F.sum("customers").alias("customers"))
