@@ -9,7 +9,7 @@ from basketry.plans.common import output_dir, records
 from basketry.sources.tables import write_report, write_table
 
 
-def product_recommendation_run(spark: SparkSession, data_dir: str, n: int = 5, rank: int = 16, seed: int = 42,
+def product_recommendation_run(spark: SparkSession, data_dir: str, n: int = 5, rank: int = 8, seed: int = 42,
                                out: str | None = None) -> DataFrame:
     """The ``n`` products that each customer is likeliest to want and hasn't bought, learned from all purchases.
 
