@@ -11,6 +11,7 @@ from collections import Counter
 from urllib.parse import quote, quote_plus
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -148,6 +149,21 @@ def test_near_copies_equal_those_of_comparing_every_pair(spark, shingle, similar
     assert len(set(group)) < len(texts)
 
 
+def test_long_words_of_two_characters_are_told_apart(spark):
+    words = ["".join(pair[i.bit_count() & 1] for i in range(2048)) for pair in ("ab", "ba")]  # each a at the other's b
+    docs = spark.createDataFrame([(1, words[0]), (2, words[1]), (3, " ".join(words * 2)), (4, " ".join([words[0]] * 4))], "doc_id long, text string")
+    rows = near_copies.find_links(docs, new_run_dir(spark, "test")).collect()
+    assert {r.doc_id: (r.component_id, r.n_shingles) for r in rows} == {1: (1, 1), 2: (2, 1), 3: (3, 2), 4: (4, 1)}
+
+
+def test_rare_shingles_join_only_sets_of_similar_size():
+    sizes = np.array([100, 105, 111, 160, 2000])
+    signature = np.sort(near_copies.signatures(np.full(5, -12345 << near_copies.LEVEL_BITS), sizes))
+    batches = [pa.RecordBatch.from_pydict({"signature": signature[i:i + 2], "key": np.arange(i, min(i + 2, 5))}) for i in (0, 2, 4)]
+    links = [row for batch in near_copies.link_first(iter(batches), 90) for row in batch.to_pylist()]
+    assert links == [{"a": 0, "b": 1}, {"a": 0, "b": 2}]
+
+
 def test_rows_with_columns_named_like_helpers(docs):
     named = docs.withColumns({name: F.lit(1) for name in ("_id", "row", "marked", "digest", "n", "stays", "_key", "_times", "block")})
     for job, left in ((exact_copies.drop_exact_copies, 7), (near_copies.drop_near_copies, 7), (source_mixing.resample_documents, None)):
