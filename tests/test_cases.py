@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 import numpy as np
 import pytest
@@ -202,3 +203,24 @@ def test_knn_with_a_crowd_of_identical_points(spark):
         mine = got[got["id"] == i].sort_values("rank")
         assert list(mine["neighbor_key"]) == [j for _, j in order]
         np.testing.assert_allclose(mine["distance"], [dd for dd, _ in order], atol=1e-12)
+
+
+@pytest.mark.parametrize("cell_lines", [3, 4096])
+def test_neighbour_fill_equals_comparing_every_line(spark, cell_lines):
+    rng = np.random.default_rng(4)
+    cols = ["a", "b", "c", "d"]
+    rows = [(i // 3, i % 3, int(i > 60) + int(i > 90), None if i % 2 else "day",
+             *[None if rng.random() < 0.3 else float(rng.integers(0, 6)) for _ in cols]) for i in range(120)]
+    lines = spark.createDataFrame(rows, "t long, n int, p long, day string, a double, b double, c double, d double").repartition(5)
+    got = {(r.t, r.n): r for r in cleaning.impute_knn(lines, cols, ["t", "n"], ["p", "day"], 5, cell_lines).collect()}
+    assert len(got) == len(rows)
+    for row in rows:
+        near = []
+        for other in rows:
+            both = [(x, y) for x, y in zip(row[4:], other[4:]) if x is not None and y is not None]
+            if other[2:4] == row[2:4] and other[:2] != row[:2] and both:
+                near.append((math.sqrt(4 / len(both) * sum((x - y) ** 2 for x, y in both)), other))
+        near.sort(key=lambda x: (x[0], x[1][:2]))
+        for i, c in enumerate(cols, start=4):
+            known = [x[1][i] for x in near if x[1][i] is not None][:5] or [x[i] for x in rows if x[i] is not None]
+            assert got[row[:2]][c] == pytest.approx(sum(known) / len(known) if row[i] is None else row[i])
