@@ -3,7 +3,7 @@
 Text that may repeat is brought together by its anchors (see ``passages``). Within a task
 the contexts are dealt into shards, and each shard's suffixes are sorted on their own. The
 shards' Burrows-Wheeler transforms are then merged: starting from one shard after the
-other, each round reads the transforms in the present interleave and refines it by two more
+other, each round reads the transforms in the present interleave and refines it by eight more
 bytes of context, until nothing changes or the window's length is reached. No suffix is sorted again.
 Neighbours in the merged order share the longest common prefixes, so a window
 repeats exactly if a neighbour shares all its bytes.
@@ -35,27 +35,35 @@ def eight_bytes(text: np.ndarray) -> np.ndarray:
     return out
 
 
-def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
-    """Places of the ring ``text`` in the order of the ``depth`` bytes, or more, that follow."""
-    _, rank = np.unique(eight_bytes(text), return_inverse=True)
+def suffix_order(rank: np.ndarray, ranks: int, depth: int) -> np.ndarray:
+    """Places of a ring in the order of the ``depth`` bytes, or more, that follow.
+
+    ``rank``, below ``ranks``, orders the places by their next eight bytes.
+    """
     span = 8
-    while span < depth:
-        pair = rank * (len(text) + 1) + np.roll(rank, -span)
-        _, rank = np.unique(pair, return_inverse=True)
+    while True:
+        pair = rank * max(ranks, len(rank)) + np.roll(rank, -span)
         span *= 2
-    return np.argsort(rank, kind="stable")
+        if span >= depth:
+            return np.argsort(pair)
+        _, rank = np.unique(pair, return_inverse=True)
 
 
 def merge_transforms(transforms: list[np.ndarray], depth: int) -> np.ndarray:
     """The interleave of sorted shards: at each place of the merged order, the shard it comes from.
 
-    A transform holds, in the shard's suffix order, the two bytes before each suffix.
+    A transform holds, in the shard's suffix order, the rank of the eight bytes before each suffix. Ranks are
+    sorted by their lower and then their upper 16 bits, which takes linear time.
     """
     merged = np.repeat(np.arange(len(transforms), dtype=np.uint8), [len(t) for t in transforms])
-    symbols, read = np.concatenate(transforms), np.empty(len(merged), np.uint16)
-    for _ in range(-(-depth // 2)):
-        read[np.argsort(merged, kind="stable")] = symbols
-        refined = merged[np.argsort(read, kind="stable")]
+    symbols = np.concatenate(transforms)
+    low, high = symbols.astype(np.uint16), (symbols >> 16).astype(np.uint16)
+    read_low, read_high = np.empty_like(low), np.empty_like(high)
+    for _ in range(-(-depth // 8) if len(transforms) > 1 else 0):
+        places = np.argsort(merged, kind="stable")
+        read_low[places], read_high[places] = low, high
+        order = np.argsort(read_low, kind="stable")
+        refined = merged[order[np.argsort(read_high[order], kind="stable")]]
         if np.array_equal(refined, merged):
             break
         merged = refined
@@ -65,16 +73,16 @@ def merge_transforms(transforms: list[np.ndarray], depth: int) -> np.ndarray:
 def repeated_windows(contexts: list[bytes], sizes: np.ndarray, window: int = WINDOW, shards: int = SHARDS) -> list[np.ndarray]:
     """Per context, for each of its first ``size`` windows, whether it also starts at another place of the contexts."""
     parts = [range(i, len(contexts), shards) for i in range(min(shards, len(contexts)))]
-    texts, orders, transforms, begins = [], [], [], np.zeros(len(contexts), np.int64)
+    texts = [np.frombuffer(b"".join(contexts[i] for i in part), np.uint8) for part in parts]
+    values, ranks = np.unique(np.concatenate([eight_bytes(text) for text in texts]), return_inverse=True)
+    orders, transforms, begins = [], [], np.zeros(len(contexts), np.int64)
     base = 0
-    for part in parts:
-        text = np.frombuffer(b"".join(contexts[i] for i in part), np.uint8)
+    for part, text in zip(parts, texts):
         lengths = [len(contexts[i]) for i in part]
         begins[list(part)] = base + np.cumsum(lengths) - lengths
-        order = suffix_order(text, window)
-        before = np.roll(text, 2).astype(np.uint16) << 8 | np.roll(text, 1)
-        texts.append(text)
-        transforms.append(before[order])
+        rank = ranks[base:base + len(text)]
+        order = suffix_order(rank, len(values), window)
+        transforms.append(np.roll(rank, 8)[order])
         orders.append(order + base)
         base += len(text)
     merged = merge_transforms(transforms, window)
@@ -109,17 +117,17 @@ def find_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if len(merged):
             chosen = first[merged]
             found = dict(zip(merged.tolist(), repeated_windows(table["context"].take(chosen).to_pylist(), sizes[chosen])))
-        keys, begins, ends = [], [], []
-        for key, start, size, which in zip(np.asarray(table["key"]), np.asarray(table["start"]), sizes, inverse):
-            places = np.arange(size) if counts[which] > 1 else np.flatnonzero(found[which]) if which in found else np.arange(0)
-            if len(places):
-                a, b = covered_runs(places + start, WINDOW)
-                keys += [key] * len(a)
-                begins.append(a)
-                ends.append(b)
-        if keys:
-            yield pa.RecordBatch.from_pydict({"key": np.array(keys), "begin": np.concatenate(begins).astype(np.int32),
-                                              "end": np.concatenate(ends).astype(np.int32)})
+        keys, starts = np.asarray(table["key"]), np.asarray(table["start"])
+        whole = counts[inverse] > 1
+        runs = [(keys[whole], starts[whole], starts[whole] + sizes[whole] - 1 + WINDOW)]
+        for which, repeated in found.items():
+            if counts[which] == 1 and repeated.any():
+                row = first[which]
+                begin, end = covered_runs(np.flatnonzero(repeated) + starts[row], WINDOW)
+                runs.append((np.full(len(begin), keys[row]), begin, end))
+        key, begin, end = (np.concatenate(column) for column in zip(*runs))
+        if len(key):
+            yield pa.RecordBatch.from_pydict({"key": key, "begin": begin.astype(np.int32), "end": end.astype(np.int32)})
 
 
 def merge_spans(spans: list[dict]) -> list[tuple[int, int]]:

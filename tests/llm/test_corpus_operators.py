@@ -249,3 +249,25 @@ def test_bitmap_lets_every_repeated_key_pass(spark):
     passed = {r.id for r in exact_copies.with_repeated_key(rows, shared).collect()}
     assert set(range(200)) <= passed and len(passed) < 400
     assert exact_copies.with_repeated_key(rows, shared.limit(0)).isEmpty()
+
+
+def test_repeats_are_found_among_more_strings_than_16_bits_can_number():
+    """Shards of random bytes, made up for the test, that share one passage; only its windows repeat."""
+    draw, window = np.random.default_rng(5), suffix_merge.WINDOW
+    passage = draw.integers(0, 256, window + 9, dtype=np.uint8).tobytes()
+    contexts = [draw.integers(0, 256, 30_000, dtype=np.uint8).tobytes() for _ in range(6)]
+    contexts[0] = contexts[0][:100] + passage + contexts[0][100:]
+    contexts[5] = contexts[5][:29_000] + passage + contexts[5][29_000:]
+    sizes = np.array([len(c) - window + 1 for c in contexts])
+    found = suffix_merge.repeated_windows(contexts, sizes)
+    assert [np.flatnonzero(f).tolist() for f in found] == [list(range(100, 110)), [], [], [], [], list(range(29_000, 29_010))]
+
+
+def test_transforms_are_merged_in_steps_of_eight_bytes(monkeypatch):
+    """Two equal shards need every round; sorting must not grow with the passage's bytes one by one."""
+    rounds, compare = [], np.array_equal
+    monkeypatch.setattr(suffix_merge.np, "array_equal", lambda a, b: rounds.append(1) or compare(a, b))
+    text = np.random.default_rng(6).integers(0, 256, 5_000, dtype=np.uint8).tobytes()
+    found = suffix_merge.repeated_windows([text, text], np.array([4_801, 4_801]))
+    assert all(f.all() for f in found)
+    assert len(rounds) <= suffix_merge.WINDOW // 8
