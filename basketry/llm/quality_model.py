@@ -209,11 +209,12 @@ def score_document_quality(spark, data_dir: str, threshold: float = 0.3) -> Data
 
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
-    """The rows of ``docs`` whose text scores ``threshold`` or more, with the columns of ``docs``."""
-    rows = (docs.select("doc_id", "text").join(training_labels(labels), "doc_id")
-            .select("label", text_statistics("text").alias("features")))
+    """The rows of ``docs`` whose text scores ``threshold`` or more, with the columns of ``docs``.
+
+    Labels meet the statistics of the texts, not the texts, so no text is moved.
+    """
     path = f"{new_run_dir(docs.sparkSession, 'quality_model')}/training"
-    rows.write.parquet(path)
-    model = fit_quality_model(docs.sparkSession.read.parquet(path))
+    docs.where(~held_out()).select("doc_id", text_statistics("text").alias("features")).write.parquet(path)
+    model = fit_quality_model(docs.sparkSession.read.parquet(path).join(training_labels(labels), "doc_id"))
     scored = docs.withColumn("_quality_features", text_statistics("text"))
     return scored.where(quality_score(model, "_quality_features") >= threshold).select(*docs.columns)

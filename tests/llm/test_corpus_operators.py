@@ -271,3 +271,14 @@ def test_transforms_are_merged_in_steps_of_eight_bytes(monkeypatch):
     found = suffix_merge.repeated_windows([text, text], np.array([4_801, 4_801]))
     assert all(f.all() for f in found)
     assert len(rounds) <= suffix_merge.WINDOW // 8
+
+
+def test_labels_meet_statistics_instead_of_texts(spark, odd, monkeypatch):
+    """The quality model's training join reads no text, so its shuffle stays small."""
+    seen, fit = [], quality_model.fit_quality_model
+    monkeypatch.setattr(quality_model, "fit_quality_model", lambda rows: seen.append(rows) or fit(rows))
+    docs = spark.read.parquet(f"{odd}/documents.parquet")
+    kept = quality_model.keep_good_documents(docs, spark.read.parquet(f"{odd}/labels.parquet"))
+    assert kept.columns == docs.columns
+    plan = seen[0]._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" in plan and "text#" not in plan
