@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from basketry.functions.dates import parse_mdy
 from basketry.operators import cleaning, customers, features, metrics, products, segments, stats, trends
 from basketry.operators.lines import current_customers, distinct_lines
+from basketry.operators.models import sized_for_fitting
 from basketry.operators.neighbors import knn
 from basketry.operators.ordering import global_index
 
@@ -224,3 +225,11 @@ def test_neighbour_fill_equals_comparing_every_line(spark, cell_lines):
         for i, c in enumerate(cols, start=4):
             known = [x[1][i] for x in near if x[1][i] is not None][:5] or [x[i] for x in rows if x[i] is not None]
             assert got[row[:2]][c] == pytest.approx(sum(known) / len(known) if row[i] is None else row[i])
+
+
+def test_training_frames_fill_the_cores_and_keep_partitions_small(spark):
+    rows = spark.range(60_000, numPartitions=1).select("id", (F.col("id") % 7).cast("double").alias("x"))
+    sizes = sized_for_fitting(rows, rows_per_partition=8_000).groupBy(F.spark_partition_id()).count().collect()
+    assert len(sizes) == 8 and max(r["count"] for r in sizes) <= 8_100
+    assert sized_for_fitting(rows).rdd.getNumPartitions() == min(3, spark.sparkContext.defaultParallelism)
+    assert sized_for_fitting(rows.limit(1_000)).rdd.getNumPartitions() == 1
