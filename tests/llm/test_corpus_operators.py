@@ -273,12 +273,12 @@ def test_transforms_are_merged_in_steps_of_eight_bytes(monkeypatch):
     assert len(rounds) <= suffix_merge.WINDOW // 8
 
 
-def test_labels_meet_statistics_instead_of_texts(spark, odd, monkeypatch):
+def test_labels_meet_statistics_instead_of_texts(spark, docs, monkeypatch):
     """The quality model's training join reads no text, so its shuffle stays small."""
     seen, fit = [], quality_model.fit_quality_model
     monkeypatch.setattr(quality_model, "fit_quality_model", lambda rows: seen.append(rows) or fit(rows))
-    docs = spark.read.parquet(f"{odd}/documents.parquet")
-    kept = quality_model.keep_good_documents(docs, spark.read.parquet(f"{odd}/labels.parquet"))
+    labels = spark.createDataFrame([(i, i % 2) for i in range(1, 9)], "doc_id long, quality int")
+    kept = quality_model.keep_good_documents(docs, labels)
     assert kept.columns == docs.columns
     plan = seen[0]._jdf.queryExecution().optimizedPlan().toString()
     assert "Join" in plan and "text#" not in plan
