@@ -5,6 +5,9 @@ with windows partitioned by customer: a window sends all lines of one
 customer to one task, and the walk-in account alone holds a large share of
 the lines. Aggregates combine map-side, and the join back is a sort-merge
 join that adaptive execution splits when a key is skewed.
+
+The features of lines take ``onto``: rows that hold the same lines and get the feature as added columns. A table
+of many features is built that way without joining lines to lines.
 """
 
 from __future__ import annotations
@@ -49,7 +52,7 @@ def sales_by_clv(dated: DataFrame, decimals: int = 2) -> DataFrame:
             .orderBy("clv"))
 
 
-def days_between_purchases(dated: DataFrame) -> DataFrame:
+def days_between_purchases(dated: DataFrame, onto: DataFrame | None = None) -> DataFrame:
     """Days since the same customer's previous line (0 for the first and within a basket day).
 
     The previous line of a line is on the same day unless the line is the
@@ -62,41 +65,41 @@ def days_between_purchases(dated: DataFrame) -> DataFrame:
     by_customer = Window.partitionBy("customer_id").orderBy("sale_date")
     days = days.withColumn("_gap", F.coalesce(
         F.datediff("sale_date", F.lag("sale_date").over(by_customer)), F.lit(0)))
-    joined = dated.select("transaction_id", "line_number", "customer_id", "sale_date").join(
-        days, ["customer_id", "sale_date"])
+    columns = ["transaction_id", "line_number", "customer_id", "sale_date"] if onto is None else onto.columns
+    joined = (dated if onto is None else onto).select(*columns).join(days, ["customer_id", "sale_date"])
     is_first = ((F.col("_first.transaction_id") == F.col("transaction_id"))
                 & (F.col("_first.line_number") == F.col("line_number")))
-    return joined.select("transaction_id", "line_number", "customer_id", "sale_date",
-                         F.when(is_first, F.col("_gap")).otherwise(0).cast("int")
+    return joined.select(*columns, F.when(is_first, F.col("_gap")).otherwise(0).cast("int")
                          .alias("days_since_previous"))
 
 
-def basket_variety(lines: DataFrame, category: str = "product_category") -> DataFrame:
+def basket_variety(lines: DataFrame, category: str = "product_category", onto: DataFrame | None = None) -> DataFrame:
     """Per line: the customer's distinct non-null category count, and quantity times it."""
     variety = lines.groupBy("customer_id").agg(
         F.count_distinct(category).alias("product_variety"))
-    return (lines.select("transaction_id", "line_number", "customer_id", "quantity")
+    columns = ["transaction_id", "line_number", "customer_id"] if onto is None else onto.columns
+    return ((lines.select(*columns, "quantity") if onto is None else onto)
             .join(variety, "customer_id")
-            .select("transaction_id", "line_number", "customer_id", "product_variety",
+            .select(*columns, "product_variety",
                     (F.col("quantity").cast("long") * F.col("product_variety")).alias("basket_variety")))
 
 
-def monthly_sales_feature(dated: DataFrame) -> DataFrame:
+def monthly_sales_feature(dated: DataFrame, onto: DataFrame | None = None) -> DataFrame:
     """Per dated line: the total sales of its calendar month."""
-    lines = dated.withColumn("month", month_start("sale_date"))
-    months = with_sales(lines).groupBy("month").agg(sum_or_zero("sales").alias("month_sales"))
+    months = with_sales(dated).groupBy(month_start("sale_date").alias("_month")).agg(sum_or_zero("sales").alias("month_sales"))
+    columns = ["transaction_id", "line_number", F.col("_month").alias("month")] if onto is None else onto.columns
     # One row per calendar month: bounded by the span of dates.
-    return lines.join(F.broadcast(months), "month").select(
-        "transaction_id", "line_number", "month", "month_sales")
+    return ((dated if onto is None else onto).withColumn("_month", month_start("sale_date"))
+            .join(F.broadcast(months), "_month").select(*columns, "month_sales"))
 
 
-def seasonal_average_feature(dated: DataFrame) -> DataFrame:
+def seasonal_average_feature(dated: DataFrame, onto: DataFrame | None = None) -> DataFrame:
     """Per dated line: the mean line sales of its month number over all years."""
-    lines = dated.withColumn("month", F.month("sale_date"))
-    seasons = with_sales(lines).groupBy("month").agg(F.avg("sales").alias("seasonal_avg_sales"))
+    seasons = with_sales(dated).groupBy(F.month("sale_date").alias("_month")).agg(F.avg("sales").alias("seasonal_avg_sales"))
+    columns = ["transaction_id", "line_number", F.col("_month").alias("month")] if onto is None else onto.columns
     # At most twelve rows.
-    return lines.join(F.broadcast(seasons), "month").select(
-        "transaction_id", "line_number", "month", "seasonal_avg_sales")
+    return ((dated if onto is None else onto).withColumn("_month", F.month("sale_date"))
+            .join(F.broadcast(seasons), "_month").select(*columns, "seasonal_avg_sales"))
 
 
 def time_index(dated: DataFrame, out: str = "time_index") -> DataFrame:

@@ -64,6 +64,20 @@ def test_lifetime_value_and_gaps(spark):
     assert gaps == {(1, 1): 0, (2, 1): 73, (2, 2): 0, (3, 1): 0}
 
 
+def test_line_features_can_be_added_onto_rows_of_the_same_lines(spark):
+    df = _dated(spark, [(i, 1, i % 3, dt.date(2021, 1 + i % 4, 1 + i), i, 2.0, 0.0) for i in range(20)]).withColumn(
+        "product_category", F.concat(F.lit("c"), F.col("quantity") % 5))
+    table = df.select("transaction_id", "line_number", "customer_id", "sale_date", "quantity")
+    alone = []
+    for add, names in ((features.monthly_sales_feature, ["month_sales"]), (features.seasonal_average_feature, ["seasonal_avg_sales"]),
+                       (features.days_between_purchases, ["days_since_previous"]), (features.basket_variety, ["product_variety", "basket_variety"])):
+        table = add(df, onto=table)
+        alone.append((names, {r["transaction_id"]: [r[n] for n in names] for r in add(df).collect()}))
+    got = table.collect()
+    assert len(got) == 20
+    assert all([r[n] for n in names] == values[r["transaction_id"]] for r in got for names, values in alone)
+
+
 def test_box_stats_worked_case(spark):
     df = spark.createDataFrame([("a", i, float(v)) for i, v in enumerate([1, 2, 3, 4, 100])] + [("b", 9, None)],
                                "g string, id long, v double")
