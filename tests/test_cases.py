@@ -13,7 +13,7 @@ from basketry.functions.dates import parse_mdy
 from basketry.operators import cleaning, customers, features, metrics, products, segments, stats, trends
 from basketry.operators.lines import current_customers, distinct_lines
 from basketry.operators.models import sized_for_fitting
-from basketry.operators.neighbors import knn
+from basketry.operators.neighbors import knn, leaf_boxes
 from basketry.operators.ordering import global_index
 
 
@@ -220,6 +220,26 @@ def test_knn_with_a_crowd_of_identical_points(spark):
         np.testing.assert_allclose(mine["distance"], [dd for dd, _ in order], atol=1e-12)
 
 
+def test_knn_leaves_stay_small_beside_a_far_point(spark):
+    # One point far off must not make the search compare all others with each other.
+    rng = np.random.default_rng(6)
+    pts = np.vstack([rng.normal(0, 1, (400, 3)).round(1), [[1e6, 1e6, 1e6]]])
+    boxes = leaf_boxes(pts, 16)
+    inside = np.all((pts[:, None] >= boxes[:, 0]) & (pts[:, None] < boxes[:, 1]), axis=2)
+    assert len(boxes) == 16 and (inside.sum(axis=1) == 1).all() and inside.sum(axis=0).max() <= 60
+    df = spark.createDataFrame([(i, *map(float, p)) for i, p in enumerate(pts)], "id long, a double, b double, c double")
+    got = {}
+    for r in knn(df, "id", ["a", "b", "c"], k=4, leaf_rows=25).orderBy("id", "rank").collect():
+        got.setdefault(r["id"], []).append(r["neighbor_key"])
+    for i in range(len(pts)):
+        d = _distance_to(pts, i)
+        assert got[i] == [j for _, j in sorted((d[j], j) for j in range(len(pts)) if j != i)[:4]]
+
+
+def _distance_to(pts, i):
+    return np.sqrt(sum((pts[:, c] - pts[i, c]) ** 2 for c in range(pts.shape[1])))
+
+
 @pytest.mark.parametrize("cell_lines", [3, 4096])
 def test_neighbour_fill_equals_comparing_every_line(spark, cell_lines):
     rng = np.random.default_rng(4)
