@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 from itertools import product
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketry.functions.columns import sum_or_zero
+from basketry.session import new_run_dir
 
 
 def with_subtotals(row: Column, dimensions: Sequence[str]) -> Column:
@@ -18,16 +21,34 @@ def with_subtotals(row: Column, dimensions: Sequence[str]) -> Column:
         for choice in product((True, False), repeat=len(dimensions))])
 
 
-def distinct_by_combination(lines: DataFrame, key: str, dimensions: Sequence[str], out: str) -> DataFrame:
-    """How many different ``key`` values every combination has.
+def numbered_combinations(lines: DataFrame, dimensions: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """All combinations with a number each as ``_row``, and every place with the list of those it counts in as ``_rows``.
+
+    Both are as small as the finished report, so they are written and read back.
+    """
+    spark, base = lines.sparkSession, new_run_dir(lines.sparkSession, "combinations")
+    places = lines.select(*dimensions).distinct().select(
+        F.struct(*dimensions).alias("_place"), F.inline(with_subtotals(F.struct(*dimensions), dimensions)))
+    places.write.parquet(f"{base}/places")
+    places = spark.read.parquet(f"{base}/places")
+    places.select(*dimensions).distinct().withColumn("_row", F.monotonically_increasing_id()).write.parquet(f"{base}/rows")
+    rows = spark.read.parquet(f"{base}/rows")
+    same = reduce(and_, [places[name].eqNullSafe(rows[name]) for name in dimensions])
+    places.join(rows, same).groupBy("_place").agg(F.collect_list("_row").alias("_rows")).select("_place.*", "_rows").write.parquet(
+        f"{base}/rows_of_places")
+    return rows, spark.read.parquet(f"{base}/rows_of_places")
+
+
+def distinct_by_combination(placed: DataFrame, key: str, out: str) -> DataFrame:
+    """How many different ``key`` values the combinations have whose numbers are listed in ``_rows``.
 
     Each key is reduced to the set of places where it occurs before it is shuffled, so one with very many lines weighs no
-    more than the dimensions have combinations. Its subtotals are then formed and counted once within its task.
+    more than the dimensions have combinations. Its combinations are made distinct within its own row, so that a task
+    needn't remember those of all its keys.
     """
-    places = (lines.groupBy(key).agg(F.collect_set(F.struct(*dimensions)).alias("_places"))
-              .select(key, F.explode("_places").alias("_place")))
-    return (places.select(key, F.inline(with_subtotals(F.col("_place"), dimensions))).distinct()
-            .groupBy(*dimensions).agg(F.count(F.lit(1)).alias(out)))
+    return (placed.groupBy(key).agg(F.collect_set("_rows").alias("_places"))
+            .select(F.explode(F.array_distinct(F.flatten("_places"))).alias("_row"))
+            .groupBy("_row").agg(F.count(F.lit(1)).alias(out)))
 
 
 def sales_cube(lines: DataFrame, dimensions: Sequence[str]) -> DataFrame:
@@ -39,8 +60,10 @@ def sales_cube(lines: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     dimensions = list(dimensions)
     sums = (lines.groupBy(*dimensions).agg(F.sum("sales").alias("sales"), F.sum("quantity").alias("units"))
             .select("sales", "units", F.inline(with_subtotals(F.struct(*dimensions), dimensions))))
-    parts = [sums, distinct_by_combination(lines, "transaction_id", dimensions, "transactions"),
-             distinct_by_combination(lines, "customer_id", dimensions, "customers")]
+    rows, places = numbered_combinations(lines, dimensions)
+    placed = lines.join(places, dimensions)
+    parts = [sums, *[distinct_by_combination(placed, key, out).join(rows, "_row").drop("_row")
+                     for key, out in (("transaction_id", "transactions"), ("customer_id", "customers"))]]
     together = parts[0]
     for part in parts[1:]:
         together = together.unionByName(part, allowMissingColumns=True)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from basketry.functions.dates import parse_mdy
 from basketry.operators import cleaning, customers, features, metrics, products, segments, stats, trends
+from basketry.operators.dashboard import distinct_by_combination, sales_cube
 from basketry.operators.lines import current_customers, distinct_lines
 from basketry.operators.models import sized_for_fitting
 from basketry.operators.neighbors import knn, leaf_boxes
@@ -78,6 +79,17 @@ def test_line_features_can_be_added_onto_rows_of_the_same_lines(spark):
     assert all([r[n] for n in names] == values[r["transaction_id"]] for r in got for names, values in alone)
 
 
+def test_subtotals_count_each_key_once(spark):
+    places = spark.createDataFrame([(1, [0, 1]), (1, [0, 2]), (1, [0, 1]), (2, [0, 1])], "t long, _rows array<long>")
+    counted = distinct_by_combination(places, "t", "n")
+    assert {r["_row"]: r["n"] for r in counted.collect()} == {0: 2, 1: 2, 2: 1}
+    lines = spark.createDataFrame([(1, 7, "a", "x", 2, 1.0), (1, 7, "a", "y", 1, 2.0), (2, 7, "b", "x", 1, None)],
+                                  "transaction_id long, customer_id long, p string, q string, quantity int, sales double")
+    got = {(r["p"], r["q"]): tuple(r)[2:] for r in sales_cube(lines, ["p", "q"]).collect()}
+    assert got == {("a", "x"): (1.0, 2, 1, 1), ("a", "y"): (2.0, 1, 1, 1), ("b", "x"): (0.0, 1, 1, 1), ("a", None): (3.0, 3, 1, 1),
+                   ("b", None): (0.0, 1, 1, 1), (None, "x"): (1.0, 3, 2, 1), (None, "y"): (2.0, 1, 1, 1), (None, None): (3.0, 4, 2, 1)}
+
+
 def test_box_stats_worked_case(spark):
     df = spark.createDataFrame([("a", i, float(v)) for i, v in enumerate([1, 2, 3, 4, 100])] + [("b", 9, None)],
                                "g string, id long, v double")
