@@ -16,6 +16,9 @@ from basketry.operators.lines import current_customers, distinct_lines
 from basketry.operators.models import sized_for_fitting
 from basketry.operators.neighbors import knn, leaf_boxes
 from basketry.operators.ordering import global_index
+from basketry.plans.segments import REQUIRED, segmentation_features
+from basketry.session import new_run_dir
+from basketry.sources.schemas import CUSTOMER_PROFILES
 
 
 def test_parse_mdy_is_strict(spark):
@@ -90,6 +93,17 @@ def test_subtotals_count_each_key_once(spark):
                    ("b", None): (0.0, 1, 1, 1), (None, "x"): (1.0, 3, 2, 1), (None, "y"): (2.0, 1, 1, 1), (None, None): (3.0, 4, 2, 1)}
 
 
+def test_segmentation_reads_the_customers_once(spark):
+    row = [30, "High", 2, "Low", 5, "Low", 9]
+    made = [dict(zip(REQUIRED, [30 + i, *row[1:]]), customer_id=i, updated_at=dt.datetime(2021, 1, 1)) for i in range(4)]
+    folder = f"{new_run_dir(spark, 'test')}/tables"
+    spark.createDataFrame([tuple(m.get(c) for c in CUSTOMER_PROFILES.fieldNames()) for m in made], CUSTOMER_PROFILES).write.parquet(f"{folder}/customer_profiles.parquet")
+    rows = segmentation_features(spark, folder)
+    assert not [f for f in rows.inputFiles() if "customer_profiles" in f]
+    got = {r["customer_id"]: (r["age"], r["z_age"], r["z_website_visits"]) for r in rows.collect()}
+    assert got == {i: (30 + i, pytest.approx((i - 1.5) / math.sqrt(1.25)), 0.0) for i in range(4)}
+
+
 def test_box_stats_worked_case(spark):
     df = spark.createDataFrame([("a", i, float(v)) for i, v in enumerate([1, 2, 3, 4, 100])] + [("b", 9, None)],
                                "g string, id long, v double")
