@@ -177,6 +177,15 @@ def test_silhouette_counts_every_row(spark):
     assert segments.silhouette(df, ["x", "y"], "c", block_rows=50) == pytest.approx(expected)
 
 
+def test_distance_sums_of_two_blocks_serve_both():
+    rng = np.random.default_rng(9)
+    x, y = rng.normal(size=(300, 3)), rng.normal(size=(700, 3))
+    u, v = rng.random((300, 2)), rng.random((700, 4))
+    distance = np.sqrt(((x[:, None] - y) ** 2).sum(axis=2))
+    to_y, to_x = segments._distance_sums(x, y, u, v)
+    assert to_y == pytest.approx(distance @ v) and to_x == pytest.approx(distance.T @ u)
+
+
 def test_impute_mean_truncates_integers(spark):
     df = spark.createDataFrame([(1, 1), (2, 2), (3, None)], "id long, n int")
     got = {r["id"]: r["n_imputed"] for r in cleaning.impute_mean(df, ["n"]).collect()}
